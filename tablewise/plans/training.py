@@ -101,11 +101,16 @@ def single_task_runs(spark: SparkSession, base: str) -> DataFrame:
         enc = training.encode_rows(rows, CENSUS_NUMERICS, CENSUS_CATEGORICALS, {name: kind})
         encoded = cut_lineage(enc.rows)
 
-        def per_epoch(epoch, snap, val_rows, name=name, metric=metric):
-            rep = training.evaluate(training.predictions(val_rows, snap))
-            want = "accuracy" if metric == "val_accuracy" else "rmse"
-            for r in rep.where((F.col("task") == name) & (F.col("metric") == want)).collect():
-                results.append((name, epoch, metric, r["value"]))
+        def per_epoch(epoch, snap, val_rows, name=name, kind=kind, metric=metric):
+            preds = training.predictions(val_rows, snap).where(F.col("label").isNotNull())
+            out = F.col("outputs")
+            if kind == "regression":
+                value = F.sqrt(F.avg(F.pow(out[0] - F.col("label"), 2)))
+            else:
+                guess = (out[0] > 0).cast("double") if kind == "binary" else (
+                    F.array_position(out, F.array_max(out)) - 1).cast("double")
+                value = F.lit(100.0) * F.avg((guess == F.col("label")).cast("double"))
+            results.append((name, epoch, metric, preds.agg(value.alias("v")).first()["v"]))
 
         trained = training.fit_network(
             encoded.where(F.col("part") == "train"), encoded.where(F.col("part") == "val"), enc,
