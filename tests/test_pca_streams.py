@@ -68,3 +68,15 @@ def test_question_intake_dedups(spark, sf001):
 def test_intent_counts_sum_to_questions(spark, sf001):
     c = streams.intent_counts_stream(spark, sf001).toPandas()
     assert c.questions.sum() == questions.question_table(spark, sf001).count()
+
+
+def test_stream_restart_neither_loses_nor_doubles(spark, sf001, tmp_path):
+    from tablewise.streaming import monitors
+
+    out, ckpt = str(tmp_path / "q"), str(tmp_path / "ck")
+    monitors.run_available(monitors.start_question_intake(spark, sf001, out, ckpt))
+    first = spark.read.parquet(out).count()
+    monitors.run_available(monitors.start_question_intake(spark, sf001, out, ckpt))
+    again = spark.read.parquet(out)
+    assert again.count() == first
+    assert again.select("question_id").distinct().count() == first
