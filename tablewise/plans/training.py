@@ -189,3 +189,63 @@ def compare_feature_sets(spark: SparkSession, base: str, task: str = "is_senior"
         )
         results = rep if results is None else results.unionByName(rep)
     return results
+
+
+def multitask_attention_run(spark: SparkSession, base: str) -> DataFrame:
+    """A column-attention network for four mixed targets, 80/10/10 split, with
+    validation and test metrics per task."""
+    cur = transforms.fill_missing(census(spark, base), CENSUS_CATEGORICALS, [], "Unknown")
+    recipe = transforms.TargetRecipe(flags=True, noise=(("education_years", "N_feature_2", 1.0),),
+                                     capital_score=False, recodes=True, age_group=False)
+    rows = split_rows(cut_lineage(transforms.derive_targets(cur, recipe=recipe)), [0.8, 0.1, 0.1])
+    targets = {"target_col": "binary", "is_senior": "binary", "education_years": "regression", "work_sector": "multiclass"}
+    enc = training.encode_rows(rows, CENSUS_NUMERICS, CENSUS_CATEGORICALS, targets)
+    encoded = cut_lineage(enc.rows)
+    trained = training.fit_network(
+        encoded.where(F.col("part") == "train"), encoded.where(F.col("part") == "val"), enc,
+        Settings(channels=64, trunk=(), lr=0.001, epochs=3, batch=512, attention=(2, 8, "all")),
+    )
+    out = workspace(spark, "multitask_attention_run")
+    training.save_model(spark, trained, f"{out}/model")
+    training.history_frame(spark, trained, "attention").write.mode("overwrite").parquet(f"{out}/loss_history")
+    rep = training.evaluate(training.predictions(encoded.where(F.col("part").isin("val", "test")), trained))
+    return rep.select("split", "task", "metric", "value")
+
+
+def catalog_driven_training(spark: SparkSession, base: str, epochs: int = 3) -> DataFrame:
+    """Features and the first target chosen from the census catalog; a classifier with
+    attention over the categorical columns joined with the numerics, tested per epoch."""
+    from tablewise.plans.catalog import census_catalog_rows
+
+    cat = census_catalog_rows(spark, base)
+    cur = census(spark, base)
+    present = set(cur.columns)
+    feats = sorted((r for r in cat if r["purpose"] == "feature" and r["column_name"] in present
+                    and r["semantic_type"] in ("numerical", "categorical")), key=lambda r: r["ordinal"])
+    nums = [r["column_name"] for r in feats if r["semantic_type"] == "numerical"]
+    cats = [r["column_name"] for r in feats if r["semantic_type"] == "categorical"]
+    target_rows = sorted((r for r in cat if r["purpose"] == "target"), key=lambda r: r["ordinal"])
+    if not target_rows:
+        raise ValueError("the catalog names no target column")
+    target = target_rows[0]["column_name"]
+    rows = cur.where(F.col(target).isNotNull()).withColumn("part", F.col("split"))
+    enc = training.encode_rows(rows, nums, cats, {target: "multiclass"})
+    encoded = cut_lineage(enc.rows)
+    test = encoded.where(F.col("part") == "test")
+    results = []
+
+    def per_epoch(epoch, snap, test_rows):
+        preds = training.predictions(test_rows, snap).where(F.col("label").isNotNull())
+        out = F.col("outputs")
+        guess = (F.array_position(out, F.array_max(out)) - 1).cast("double")
+        acc = preds.agg(F.avg((guess == F.col("label")).cast("double")).alias("a")).first()["a"]
+        results.append((epoch, acc, len(nums) + len(cats), target))
+
+    trained = training.fit_network(
+        encoded.where(F.col("part") == "train"), test, enc,
+        Settings(channels=64, trunk=(("dense", 1.0), ("relu",)), lr=0.001, epochs=epochs, batch=128,
+                 attention=(2, 4, "categorical")),
+        on_epoch=per_epoch,
+    )
+    training.save_model(spark, trained, workspace(spark, "catalog_driven_training") + "/model")
+    return spark.createDataFrame(results, "epoch int, test_accuracy double, n_features int, target string")

@@ -17,11 +17,14 @@ TRUNKS = {
 }
 
 
-@pytest.mark.parametrize("trunk", list(TRUNKS))
-def test_gradients_match_finite_differences(trunk):
+CASES = [(t, None) for t in TRUNKS] + [("linear", (2, 2, "all")), ("regression", (1, 4, "categorical"))]
+
+
+@pytest.mark.parametrize("trunk,attention", CASES)
+def test_gradients_match_finite_differences(trunk, attention):
     rng = np.random.default_rng(0)
     tasks = (Task("b", "binary"), Task("r", "regression"), Task("m", "multiclass", 3))
-    arch = Architecture(8, TRUNKS[trunk], 3, (4, 2), tasks)
+    arch = Architecture(8, TRUNKS[trunk], 3, (4, 2), tasks, attention)
     flat = network.init_params(arch, 1) + rng.normal(0, 0.1, size=network.init_params(arch, 1).size)
     num = rng.normal(size=(5, 3))
     codes = np.stack([rng.integers(0, 5, 5), rng.integers(0, 3, 5)], axis=1)
