@@ -288,3 +288,33 @@ def _stats_sql() -> str:
 
 
 FIT_COLUMN_STATS_SQL = _stats_sql()
+
+
+SELECT_BY_ROLE_SQL = (
+    "WITH cur AS (" + CURRENT_CENSUS_SQL + ") SELECT row_id, "
+    + ", ".join(CENSUS_NUMERICS + CENSUS_CATEGORICALS) + " FROM cur"
+)
+
+LEGACY_MIGRATION_SQL = r"""
+WITH l AS (SELECT DISTINCT ON (rec_no) * FROM legacy_survey ORDER BY rec_no),
+t AS (SELECT *, trim(f1, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS a,
+                trim(var_2, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS b FROM l),
+p AS (SELECT *,
+        CASE WHEN regexp_full_match(a, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(a AS DOUBLE) END AS age,
+        CASE WHEN regexp_full_match(b, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(b AS DOUBLE) END AS income,
+        CASE cur WHEN 'USD' THEN 1.0 WHEN 'EUR' THEN 1.08 WHEN 'GBP' THEN 1.27 WHEN 'CAD' THEN 0.74 END AS rate
+      FROM t)
+SELECT rec_no, age AS customer_age_years, round(income * rate, 2) AS customer_income_annual_usd,
+       cur, var_3, survey_date, source_file, extracted_at FROM p
+"""
+
+
+def _gate_sql() -> str:
+    return """
+WITH cat AS (""" + CURRENT_CATALOG_SQL + """)
+SELECT column_name, semantic_type, range_min, range_max, categories, missing_allowed FROM cat
+WHERE table_name = 'adult_census'
+"""
+
+
+QUALITY_CATALOG_SQL = _gate_sql()

@@ -169,3 +169,27 @@ SELECT score_id, run_id, task, task_type, row_id, split, label, predicted,
   END AS probability
 FROM pred
 """
+
+MULTICLASS_F1_SQL = "WITH " + SCORES_SQL + """,
+r AS (SELECT run_id, task, split, label, predicted FROM pred
+      WHERE task_type = 'multiclass' AND label IS NOT NULL AND predicted IS NOT NULL),
+codes AS (SELECT DISTINCT run_id, task, split, label AS code FROM r
+          UNION SELECT DISTINCT run_id, task, split, predicted FROM r),
+c AS (SELECT k.run_id, k.task, k.split, k.code,
+        count(*) FILTER (WHERE r.label = k.code AND r.predicted = k.code) AS tp,
+        count(*) FILTER (WHERE r.predicted = k.code) AS pn,
+        count(*) FILTER (WHERE r.label = k.code) AS ln
+      FROM codes k JOIN r USING (run_id, task, split) GROUP BY ALL),
+p AS (SELECT *, coalesce(tp::DOUBLE / nullif(pn, 0), 0) AS precision, coalesce(tp::DOUBLE / nullif(ln, 0), 0) AS recall FROM c),
+f AS (SELECT *, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1 FROM p),
+ref AS (SELECT run_id, task, split,
+          count(*) FILTER (WHERE label = 1 AND predicted = 1) AS tp,
+          count(*) FILTER (WHERE label = 0 AND predicted = 1) AS fp,
+          count(*) FILTER (WHERE label = 1 AND predicted = 0) AS fn FROM r GROUP BY ALL),
+refp AS (SELECT *, coalesce(tp::DOUBLE / nullif(tp + fp, 0), 0) AS pr, coalesce(tp::DOUBLE / nullif(tp + fn, 0), 0) AS rc FROM ref)
+SELECT run_id, task, split, code::INTEGER AS class_code, precision, recall, f1, NULL::DOUBLE AS macro_f1, NULL::DOUBLE AS ref_f1 FROM f
+UNION ALL
+SELECT f.run_id, f.task, f.split, NULL, NULL, NULL, NULL, avg(f.f1),
+       any_value(coalesce(2 * refp.pr * refp.rc / nullif(refp.pr + refp.rc, 0), 0))
+FROM f JOIN refp USING (run_id, task, split) GROUP BY f.run_id, f.task, f.split
+"""

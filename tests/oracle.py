@@ -30,7 +30,9 @@ def _norm(v):
         return None
     if isinstance(v, float):
         if math.isnan(v):
-            return "NaN"
+            return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return round(v, 6)
     if isinstance(v, (np.floating,)):
         return _norm(float(v))

@@ -37,6 +37,9 @@ CASES = [
     (questions.classify_intent, questions.CLASSIFY_INTENT_SQL),
     (questions.extract_time_terms, questions.EXTRACT_TIME_TERMS_SQL),
     (features.index_categories, features.INDEX_CATEGORIES_SQL),
+    (evaluation.multiclass_f1, evaluation.MULTICLASS_F1_SQL),
+    (catalog.select_by_role, catalog.SELECT_BY_ROLE_SQL),
+    (catalog.legacy_migration, catalog.LEGACY_MIGRATION_SQL),
 ]
 
 
