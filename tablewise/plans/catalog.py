@@ -12,7 +12,7 @@ from tablewise.functions.values import parse_number
 from tablewise.session import workspace
 from tablewise.sources import annotated, catalog_store
 from tablewise.sources.current import current_catalog
-from tablewise.sources.tables import CENSUS_CATEGORICALS, CENSUS_NUMERICS, CATALOG_SCHEMA, read_table
+from tablewise.sources.tables import CENSUS_CATEGORICALS, CENSUS_NUMERICS, read_table
 
 CENSUS_TABLE = "adult_census"
 
@@ -307,14 +307,3 @@ p AS (SELECT *,
 SELECT rec_no, age AS customer_age_years, round(income * rate, 2) AS customer_income_annual_usd,
        cur, var_3, survey_date, source_file, extracted_at FROM p
 """
-
-
-def _gate_sql() -> str:
-    return """
-WITH cat AS (""" + CURRENT_CATALOG_SQL + """)
-SELECT column_name, semantic_type, range_min, range_max, categories, missing_allowed FROM cat
-WHERE table_name = 'adult_census'
-"""
-
-
-QUALITY_CATALOG_SQL = _gate_sql()

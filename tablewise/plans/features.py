@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators import encoding, pca, stats, transforms
-from tablewise.operators.ordering import with_positions
 from tablewise.plans.census import CURRENT_CENSUS_SQL, DERIVED_TARGET_COLUMNS, census
 from tablewise.session import cut_lineage, workspace
 from tablewise.sources.tables import CENSUS_CATEGORICALS, CENSUS_NUMERICS
@@ -18,16 +16,13 @@ BINARY_TARGETS = ["is_senior", "high_earner", "highly_educated"]
 REGRESSION_TARGETS = ["education_years", "predicted_age", "capital_score"]
 MULTICLASS_TARGETS = ["work_sector", "age_group", "education_tier"]
 
-
 def training_vocabulary(cur: DataFrame) -> DataFrame:
     return encoding.fit_vocabulary(cur.where(F.col("split") == "train"), CENSUS_CATEGORICALS)
 
-
 def index_categories(spark: SparkSession, base: str) -> DataFrame:
     """Category codes of each census categorical, fitted on the training rows."""
     return training_vocabulary(census(spark, base))
 
-
 INDEX_CATEGORIES_SQL = (
     "WITH cur AS (" + CURRENT_CENSUS_SQL + "), tr AS (SELECT * FROM cur WHERE split = 'train'), "
     "l AS (" + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM tr" for c in CENSUS_CATEGORICALS)
@@ -36,29 +31,24 @@ INDEX_CATEGORIES_SQL = (
     "n_train FROM c"
 )
 
-
 def apply_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     """Every current row's category codes under the training vocabulary."""
     cur = census(spark, base)
     vocab = training_vocabulary(cur)
     return encoding.apply_vocabulary(cur, vocab, CENSUS_CATEGORICALS).select("row_id", "codes", "unseen_count")
 
-
 def census_with_targets(spark: SparkSession, base: str) -> DataFrame:
     return transforms.derive_targets(census(spark, base))
 
-
 def encode_labels(spark: SparkSession, base: str) -> DataFrame:
     """Label codes of the classification targets fitted on training rows."""
     tasks = {t: "binary" for t in BINARY_TARGETS}
     tasks.update({t: "multiclass" for t in MULTICLASS_TARGETS})
     return encoding.encode_labels(census_with_targets(spark, base), tasks)
 
-
 # ---------------------------------------------------------------------------
 # One-hot indicators, standardisation and the PCA fit.
 
-
 @dataclass
 class FeatureSpace:
     rows: DataFrame  # current census with ``indices``
@@ -66,7 +56,6 @@ class FeatureSpace:
     scaler: list[tuple[str, float, float]]
     names: list[str]
 
-
 def feature_space(cur: DataFrame) -> FeatureSpace:
     vocab = encoding.fit_vocabulary(cur, CENSUS_CATEGORICALS, count_name="n_all")
     layout = encoding.one_hot_layout(vocab, CENSUS_CATEGORICALS).cache()
@@ -74,7 +63,6 @@ def feature_space(cur: DataFrame) -> FeatureSpace:
     scaler = encoding.scaler_stats(cur, CENSUS_NUMERICS, layout)
     return FeatureSpace(rows, layout, scaler, [f for f, _, _ in scaler])
 
-
 def one_hot(spark: SparkSession, base: str) -> DataFrame:
     """Indicator positions per current row; the (pos, feature) table is written beside."""
     cur = census(spark, base)
@@ -83,17 +71,15 @@ def one_hot(spark: SparkSession, base: str) -> DataFrame:
     layout.select("pos", "feature").write.mode("overwrite").parquet(workspace(spark, "one_hot") + "/features")
     return encoding.one_hot(cur, layout, CENSUS_CATEGORICALS).select("row_id", "indices", "width")
 
-
 def standardize(spark: SparkSession, base: str) -> DataFrame:
     """Standardised numeric and indicator features per current row; the scaler is written beside."""
-    space = feature_space(census(spark, base))
+    space = feature_space(cut_lineage(census(spark, base)))
     spark.createDataFrame(space.scaler, "feature string, mean double, sd double").write.mode("overwrite").parquet(
         workspace(spark, "standardize") + "/scaler"
     )
     z = encoding.standardize_expr(CENSUS_NUMERICS, space.scaler, F.col("indices"))
     return space.rows.select("row_id", z.alias("z"))
 
-
 def assemble_features(spark: SparkSession, base: str) -> DataFrame:
     """Model-ready rows: numeric block, category codes and the nine targets."""
     cur = census(spark, base)
@@ -102,16 +88,15 @@ def assemble_features(spark: SparkSession, base: str) -> DataFrame:
     num = F.array(*[F.coalesce(F.col(c), F.lit(float("nan"))) for c in CENSUS_NUMERICS])
     return coded.select("row_id", "split", num.alias("num"), "codes", *DERIVED_TARGET_COLUMNS[1:])
 
-
 def fit_census_pca(space: FeatureSpace) -> pca.PCAFit:
     return pca.fit_pca(space.rows, CENSUS_NUMERICS, "indices", space.names, space.scaler)
 
-
 def _fit(spark: SparkSession, base: str) -> tuple[FeatureSpace, pca.PCAFit]:
-    space = feature_space(census(spark, base))
+    """Feature space and PCA fit; the current census is materialised once
+    because the fit reads it several times."""
+    space = feature_space(cut_lineage(census(spark, base)))
     return space, fit_census_pca(space)
 
-
 def pca_variance(spark: SparkSession, base: str) -> DataFrame:
     """Explained and cumulative variance of the first min(50, d) components."""
     _, fit = _fit(spark, base)
@@ -119,13 +104,11 @@ def pca_variance(spark: SparkSession, base: str) -> DataFrame:
         pca.variance_rows(fit), "component int, eigenvalue double, explained_ratio double, cumulative_ratio double"
     )
 
-
 def components_for_variance(spark: SparkSession, base: str) -> DataFrame:
     """Fewest components reaching 80, 90, 95 and 99% of the variance."""
     _, fit = _fit(spark, base)
     return spark.createDataFrame(pca.components_for_variance(fit), "threshold double, components int")
 
-
 def top_loadings(spark: SparkSession, base: str) -> DataFrame:
     """The ten largest absolute loadings of each of the first ten components."""
     _, fit = _fit(spark, base)
@@ -133,19 +116,16 @@ def top_loadings(spark: SparkSession, base: str) -> DataFrame:
         pca.top_loadings(fit), "component int, rank int, feature string, loading double, explained_ratio double"
     )
 
-
 def project(space: FeatureSpace, fit: pca.PCAFit, k: int = 10) -> DataFrame:
     return space.rows.select(
         "row_id", pca.score_exprs(fit, CENSUS_NUMERICS, F.col("indices"), k).alias("scores")
     )
 
-
 def pca_project(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Scores of every current row on the first k components."""
     space, fit = _fit(spark, base)
     return project(space, fit, k)
 
-
 def cluster_features(spark: SparkSession, base: str, k: int = 5, seed: int = 42) -> DataFrame:
     """k-means of the features on their first ten signed loadings."""
     _, fit = _fit(spark, base)
@@ -162,7 +142,6 @@ def cluster_features(spark: SparkSession, base: str, k: int = 5, seed: int = 42)
     ]
     return spark.createDataFrame(rows, "feature string, pos int, cluster int, sq_distance double")
 
-
 def centroid_distances(scores: DataFrame) -> DataFrame:
     """Add centroid_sq_distance: squared distance from the mean score vector."""
     k = scores.select(F.max(F.size("scores"))).first()[0] or 0
@@ -172,7 +151,6 @@ def centroid_distances(scores: DataFrame) -> DataFrame:
         dist = dist + F.pow(F.col("scores")[j] - F.lit(means[f"m{j}"]), 2)
     return scores.withColumn("centroid_sq_distance", dist)
 
-
 def flag_anomalies(dists: DataFrame, percentile: float = 95.0, approximate: bool = False) -> DataFrame:
     p = percentile / 100.0
     if approximate:
@@ -188,19 +166,16 @@ def flag_anomalies(dists: DataFrame, percentile: float = 95.0, approximate: bool
         (F.col("centroid_sq_distance") > F.lit(threshold)).alias("is_anomaly"),
     )
 
-
 def pca_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Rows whose squared distance from the score centroid exceeds the 95th percentile."""
     space, fit = _fit(spark, base)
     return flag_anomalies(centroid_distances(cut_lineage(project(space, fit, 10))))
 
-
 def approx_pca_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """As ``pca_anomalies`` with a sketched percentile, for very large tables."""
     space, fit = _fit(spark, base)
     return flag_anomalies(centroid_distances(cut_lineage(project(space, fit, 10))), approximate=True)
 
-
 def target_grid(scores: DataFrame, targets: DataFrame, bins: int = 20) -> DataFrame:
     """Per (target, cell_x, cell_y, class) counts, or the mean of regression targets."""
     s = scores.select("row_id", F.col("scores")[0].alias("x"), F.col("scores")[1].alias("y"))
@@ -229,16 +204,14 @@ def target_grid(scores: DataFrame, targets: DataFrame, bins: int = 20) -> DataFr
         F.when(F.col("target").isin(REGRESSION_TARGETS), F.col("mean")).otherwise(F.col("n").cast("double")).alias("value"),
     )
 
-
 def pca_target_grid(spark: SparkSession, base: str, bins: int = 20) -> DataFrame:
     """The PC1/PC2 grid behind the target scatter plots."""
-    cur = census(spark, base)
+    cur = cut_lineage(census(spark, base))
     space = feature_space(cur)
     fit = fit_census_pca(space)
     targets = transforms.derive_targets(cur).select(*DERIVED_TARGET_COLUMNS)
     return target_grid(project(space, fit, 2), targets, bins)
 
-
 def pca_report(spark: SparkSession, base: str) -> DataFrame:
     """The whole PCA analysis from one fit, as (section, item, value) rows.
 
@@ -265,8 +238,3 @@ def pca_report(spark: SparkSession, base: str) -> DataFrame:
     grid = target_grid(scores, targets).groupBy("target").agg(F.count(F.lit(1)).alias("cells")).collect()
     rows += [("grid", r["target"], float(r["cells"])) for r in grid]
     return spark.createDataFrame(rows, "section string, item string, value double")
-
-
-def scores_with_split(spark: SparkSession, base: str) -> tuple[DataFrame, np.ndarray]:
-    space, fit = _fit(spark, base)
-    return project(space, fit, 10), fit.eigenvalues
