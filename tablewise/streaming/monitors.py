@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewise.operators import metrics
@@ -123,13 +124,14 @@ def _upsert_runs(
     report,
 ) -> None:
     spark = batch.sparkSession
-    batch.write.mode("overwrite").parquet(f"{deduped_path}/batch_id={batch_id}")
+    batch.write.mode("overwrite").partitionBy("run_id").parquet(f"{deduped_path}/batch_id={batch_id}")
     runs = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
     if not runs:
         return
-    log = spark.read.parquet(deduped_path).drop("batch_id")
-    # A replayed batch may find its rows twice; ids are unique in the log.
-    fresh = report(log.where(F.col("run_id").isin(runs)))
+    # Partitioned by run, so only the touched runs' files are read.
+    schema = T.StructType(batch.schema.fields + [T.StructField("batch_id", T.LongType())])
+    log = spark.read.schema(schema).parquet(deduped_path).where(F.col("run_id").isin(runs)).drop("batch_id")
+    fresh = report(log)
     (
         fresh.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
