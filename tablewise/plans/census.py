@@ -306,15 +306,15 @@ def education_recodes(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _case_map(col: str, mapping: dict[str, str], default: str) -> str:
+def case_map_sql(col: str, mapping: dict[str, str], default: str) -> str:
     arms = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in mapping.items())
     return f"CASE {col} {arms} ELSE '{default}' END"
 
 
 MAP_VALUES_SQL = (
     "WITH cur AS (" + CURRENT_CENSUS_SQL + ") SELECT row_id, "
-    + _case_map("C_feature_1", transforms.WORK_SECTOR, "Other") + " AS work_sector, "
-    + _case_map("C_feature_1", transforms.EDUCATION_TIER, "Basic") + " AS education_tier FROM cur"
+    + case_map_sql("C_feature_1", transforms.WORK_SECTOR, "Other") + " AS work_sector, "
+    + case_map_sql("C_feature_1", transforms.EDUCATION_TIER, "Basic") + " AS education_tier FROM cur"
 )
 
 
@@ -330,7 +330,7 @@ def age_bins(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _case_bins(col: str, edges: list[float], labels: list[str]) -> str:
+def case_bins_sql(col: str, edges: list[float], labels: list[str]) -> str:
     arms = " ".join(
         f"WHEN {col} > {lo} AND {col} <= {hi} THEN '{lab}'" for lo, hi, lab in zip(edges[:-1], edges[1:], labels)
     )
@@ -339,8 +339,8 @@ def _case_bins(col: str, edges: list[float], labels: list[str]) -> str:
 
 BUCKETIZE_SQL = (
     "WITH cur AS (" + CURRENT_CENSUS_SQL + ") SELECT row_id, "
-    + _case_bins("N_feature_0", transforms.AGE_GROUP_EDGES, transforms.AGE_GROUP_LABELS) + " AS age_group, "
-    + _case_bins("N_feature_0", transforms.AGE_GROUP4_EDGES, transforms.AGE_GROUP4_LABELS) + " AS age_group4 FROM cur"
+    + case_bins_sql("N_feature_0", transforms.AGE_GROUP_EDGES, transforms.AGE_GROUP_LABELS) + " AS age_group, "
+    + case_bins_sql("N_feature_0", transforms.AGE_GROUP4_EDGES, transforms.AGE_GROUP4_LABELS) + " AS age_group4 FROM cur"
 )
 
 DERIVED_TARGET_COLUMNS = [

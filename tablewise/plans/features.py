@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators import encoding, pca, stats, transforms
-from tablewise.plans.census import CURRENT_CENSUS_SQL, DERIVED_TARGET_COLUMNS, census
+from tablewise.plans.census import (
+    CURRENT_CENSUS_SQL,
+    DERIVED_TARGET_COLUMNS,
+    case_bins_sql,
+    case_map_sql,
+    census,
+)
 from tablewise.session import cut_lineage, workspace
 from tablewise.sources.tables import CENSUS_CATEGORICALS, CENSUS_NUMERICS
 
@@ -46,6 +52,51 @@ def encode_labels(spark: SparkSession, base: str) -> DataFrame:
     tasks.update({t: "multiclass" for t in MULTICLASS_TARGETS})
     return encoding.encode_labels(census_with_targets(spark, base), tasks)
 
+def _encode_labels_sql() -> str:
+    flags = {
+        "is_senior": "CASE WHEN N_feature_0 >= 50 AND NOT isnan(N_feature_0) THEN 1 ELSE 0 END",
+        "high_earner": "CASE WHEN target_col = 1 THEN 1 ELSE 0 END",
+        "highly_educated": "CASE WHEN N_feature_2 >= 13 AND NOT isnan(N_feature_2) THEN 1 ELSE 0 END",
+        "work_sector": case_map_sql("C_feature_1", transforms.WORK_SECTOR, "Other"),
+        "age_group": case_bins_sql("N_feature_0", transforms.AGE_GROUP_EDGES, transforms.AGE_GROUP_LABELS),
+        "education_tier": case_map_sql("C_feature_1", transforms.EDUCATION_TIER, "Basic"),
+    }
+    longs = " UNION ALL ".join(f"SELECT '{t}' AS task, split, CAST(({e}) AS VARCHAR) AS label FROM cur" for t, e in flags.items())
+    binary = ", ".join(f"'{t}'" for t in BINARY_TARGETS)
+    return (
+        "WITH cur AS (" + CURRENT_CENSUS_SQL + "), l AS (" + longs + "), "
+        "c AS (SELECT task, split, label, count(*) AS n FROM l GROUP BY ALL), "
+        "tr AS (SELECT DISTINCT task, label FROM c WHERE split = 'train' AND label IS NOT NULL), "
+        "codes AS (SELECT task, label, (row_number() OVER (PARTITION BY task ORDER BY label) - 1)::INTEGER AS code FROM tr), "
+        "k AS (SELECT task, count(*)::INTEGER AS num_classes FROM codes GROUP BY task) "
+        "SELECT c.task, c.split, c.label, c.n, codes.code, (c.label IS NOT NULL AND codes.code IS NULL) AS unseen, "
+        "coalesce(k.num_classes, 0) AS num_classes, "
+        f"CASE WHEN c.task IN ({binary}) THEN coalesce(k.num_classes, 0) <> 2 ELSE coalesce(k.num_classes, 0) < 2 END AS invalid "
+        "FROM c LEFT JOIN codes ON c.task = codes.task AND c.label = codes.label LEFT JOIN k ON c.task = k.task"
+    )
+
+
+ENCODE_LABELS_SQL = _encode_labels_sql()
+
+
+def _apply_vocabulary_sql() -> str:
+    joins, codes, unseen = [], [], []
+    for i, c in enumerate(CENSUS_CATEGORICALS):
+        joins.append(
+            f"LEFT JOIN (SELECT value, code FROM v WHERE column_name = '{c}') v{i} ON cur.{c} = v{i}.value"
+        )
+        codes.append(f"coalesce(v{i}.code, (SELECT count(*) FROM v WHERE column_name = '{c}'))::INTEGER")
+        unseen.append(f"(CASE WHEN v{i}.code IS NULL THEN 1 ELSE 0 END)")
+    return (
+        "WITH cur AS (" + CURRENT_CENSUS_SQL + "), v AS (" + INDEX_CATEGORIES_SQL + ") "
+        f"SELECT cur.row_id, [{', '.join(codes)}] AS codes, ({' + '.join(unseen)})::INTEGER AS unseen_count "
+        "FROM cur " + " ".join(joins)
+    )
+
+
+APPLY_VOCABULARY_SQL = _apply_vocabulary_sql()
+
+
 # ---------------------------------------------------------------------------
 # One-hot indicators, standardisation and the PCA fit.
 

@@ -40,6 +40,8 @@ CASES = [
     (evaluation.multiclass_f1, evaluation.MULTICLASS_F1_SQL),
     (catalog.select_by_role, catalog.SELECT_BY_ROLE_SQL),
     (catalog.legacy_migration, catalog.LEGACY_MIGRATION_SQL),
+    (features.encode_labels, features.ENCODE_LABELS_SQL),
+    (features.apply_vocabulary, features.APPLY_VOCABULARY_SQL),
 ]
 
 
