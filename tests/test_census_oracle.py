@@ -42,6 +42,8 @@ CASES = [
     (catalog.legacy_migration, catalog.LEGACY_MIGRATION_SQL),
     (features.encode_labels, features.ENCODE_LABELS_SQL),
     (features.apply_vocabulary, features.APPLY_VOCABULARY_SQL),
+    (questions.link_columns, questions.LINK_COLUMNS_SQL),
+    (questions.rule_columns, questions.RULE_COLUMNS_SQL),
 ]
 
 
