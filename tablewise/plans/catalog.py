@@ -307,3 +307,68 @@ p AS (SELECT *,
 SELECT rec_no, age AS customer_age_years, round(income * rate, 2) AS customer_income_annual_usd,
        cur, var_3, survey_date, source_file, extracted_at FROM p
 """
+
+
+def _quality_gate_sql() -> str:
+    from tablewise.sources.tables import CENSUS_SCHEMA
+
+    names = [f.name for f in CENSUS_SCHEMA.fields]
+    doubles = [f.name for f in CENSUS_SCHEMA.fields if f.dataType.simpleString() == "double"]
+    numeric = [f.name for f in CENSUS_SCHEMA.fields if f.dataType.simpleString() in ("double", "int", "bigint")]
+    casts = ", ".join(f"CAST({n} AS VARCHAR) AS {n}" for n in names)
+    in_list = lambda xs: ", ".join(f"'{x}'" for x in xs)
+    return f"""
+WITH cat AS (SELECT * FROM ({CURRENT_CATALOG_SQL}) WHERE table_name = 'adult_census'),
+d AS (SELECT * FROM census_people QUALIFY row_number() OVER (PARTITION BY row_id, loaded_at ORDER BY row_id) = 1),
+w AS (SELECT row_id AS k_row, loaded_at AS k_ts, {casts} FROM d),
+u AS (SELECT * FROM w UNPIVOT INCLUDE NULLS (val FOR name IN ({", ".join(names)}))),
+x AS (SELECT u.k_row, u.k_ts, u.name, u.val, c.semantic_type, c.range_min, c.range_max, c.categories, c.missing_allowed,
+             NOT (u.val IS NULL OR (u.name IN ({in_list(doubles)}) AND lower(u.val) = 'nan')) AS present
+      FROM u JOIN cat c ON c.column_name = u.name),
+t AS (SELECT k_row, k_ts, unnest([
+        CASE WHEN semantic_type = 'numerical' AND range_min IS NOT NULL AND range_max IS NOT NULL
+                  AND name IN ({in_list(numeric)}) AND present
+                  AND NOT (TRY_CAST(val AS DOUBLE) BETWEEN range_min AND range_max) THEN name || ':range' END,
+        CASE WHEN semantic_type = 'categorical' AND len(coalesce(categories, [])) > 0 AND present
+                  AND NOT list_contains(categories, val) THEN name || ':category' END,
+        CASE WHEN missing_allowed = false AND NOT present THEN name || ':missing' END]) AS tag
+      FROM x)
+SELECT k_row AS row_id, k_ts AS loaded_at, list_sort(list(tag)) AS failed
+FROM t WHERE tag IS NOT NULL GROUP BY k_row, k_ts
+"""
+
+
+CENSUS_QUALITY_GATE_SQL = _quality_gate_sql()
+
+
+def _quality_report_sql(max_missing: float = 0.05) -> str:
+    from tablewise.sources.tables import CENSUS_SCHEMA
+
+    names = [f.name for f in CENSUS_SCHEMA.fields]
+    doubles = [f.name for f in CENSUS_SCHEMA.fields if f.dataType.simpleString() == "double"]
+    numeric = [f.name for f in CENSUS_SCHEMA.fields if f.dataType.simpleString() in ("double", "int", "bigint")]
+    casts = ", ".join(f"CAST({n} AS VARCHAR) AS {n}" for n in names)
+    in_list = lambda xs: ", ".join(f"'{x}'" for x in xs)
+    return f"""
+WITH cat AS (SELECT * FROM ({CURRENT_CATALOG_SQL}) WHERE table_name = 'adult_census'),
+w AS (SELECT {casts} FROM census_people),
+u AS (SELECT * FROM w UNPIVOT INCLUDE NULLS (val FOR name IN ({", ".join(names)}))),
+x AS (SELECT u.name, u.val, c.semantic_type, c.range_min, c.range_max, c.categories,
+             NOT (u.val IS NULL OR (u.name IN ({in_list(doubles)}) AND lower(u.val) = 'nan')) AS present
+      FROM u JOIN cat c ON c.column_name = u.name),
+r AS (SELECT name AS column_name,
+             bool_or(semantic_type = 'numerical' AND name NOT IN ({in_list(numeric)})) AS type_mismatch,
+             count(*) FILTER (WHERE semantic_type = 'numerical' AND range_min IS NOT NULL AND range_max IS NOT NULL
+                              AND name IN ({in_list(numeric)}) AND present
+                              AND NOT (TRY_CAST(val AS DOUBLE) BETWEEN range_min AND range_max)) AS out_of_range,
+             list_sort(list(DISTINCT val) FILTER (WHERE semantic_type = 'categorical' AND len(coalesce(categories, [])) > 0
+                                                  AND present AND NOT list_contains(categories, val))) AS invalid_categories,
+             count(*) FILTER (WHERE NOT present)::DOUBLE / count(*) AS missing_share
+      FROM x GROUP BY name)
+SELECT column_name, type_mismatch, out_of_range, coalesce(invalid_categories, []) AS invalid_categories,
+       missing_share, missing_share > {max_missing} AS over_missing_limit
+FROM r
+"""
+
+
+QUALITY_REPORT_SQL = _quality_report_sql()

@@ -44,6 +44,9 @@ CASES = [
     (features.apply_vocabulary, features.APPLY_VOCABULARY_SQL),
     (questions.link_columns, questions.LINK_COLUMNS_SQL),
     (questions.rule_columns, questions.RULE_COLUMNS_SQL),
+    (questions.related_columns, questions.RELATED_COLUMNS_SQL),
+    (catalog.census_quality_gate, catalog.CENSUS_QUALITY_GATE_SQL),
+    (catalog.quality_report, catalog.QUALITY_REPORT_SQL),
 ]
 
 
