@@ -97,6 +97,30 @@ def _apply_vocabulary_sql() -> str:
 APPLY_VOCABULARY_SQL = _apply_vocabulary_sql()
 
 
+def _one_hot_sql() -> str:
+    longs = " UNION ALL ".join(
+        f"SELECT {i} AS i, {c} AS value FROM cur WHERE {c} IS NOT NULL" for i, c in enumerate(CENSUS_CATEGORICALS)
+    )
+    joins = " ".join(
+        f"LEFT JOIN (SELECT value, pos FROM p WHERE i = {i}) p{i} ON cur.{c} = p{i}.value"
+        for i, c in enumerate(CENSUS_CATEGORICALS)
+    )
+    picks = ", ".join(f"p{i}.pos" for i in range(len(CENSUS_CATEGORICALS)))
+    return (
+        "WITH cur AS (" + CURRENT_CENSUS_SQL + "), l AS (" + longs + "), "
+        "v AS (SELECT i, value, row_number() OVER (PARTITION BY i ORDER BY value) - 1 AS code "
+        "FROM (SELECT DISTINCT i, value FROM l)), "
+        "sz AS (SELECT i, count(*) AS k FROM v GROUP BY i), "
+        "off AS (SELECT i, coalesce(sum(k) OVER (ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS o FROM sz), "
+        "p AS (SELECT v.i, v.value, (off.o + v.code)::INTEGER AS pos FROM v JOIN off ON v.i = off.i) "
+        f"SELECT cur.row_id, list_filter([{picks}], lambda x: x IS NOT NULL) AS indices, "
+        "(SELECT count(*) FROM p)::INTEGER AS width FROM cur " + joins
+    )
+
+
+ONE_HOT_SQL = _one_hot_sql()
+
+
 # ---------------------------------------------------------------------------
 # One-hot indicators, standardisation and the PCA fit.
 

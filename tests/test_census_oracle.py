@@ -47,6 +47,7 @@ CASES = [
     (questions.related_columns, questions.RELATED_COLUMNS_SQL),
     (catalog.census_quality_gate, catalog.CENSUS_QUALITY_GATE_SQL),
     (catalog.quality_report, catalog.QUALITY_REPORT_SQL),
+    (features.one_hot, features.ONE_HOT_SQL),
 ]
 
 
