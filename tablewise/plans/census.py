@@ -391,3 +391,37 @@ def census_batches(
     """Mini-batch numbers per current row and epoch, training rows reshuffled each epoch."""
     cur = census(spark, base).select("row_id", "split")
     return sampling.assign_batches(cur, size, "row_id", epochs, seed=seed)
+
+
+def _preview_sql() -> str:
+    parts = []
+    for f in CENSUS_SCHEMA.fields:
+        name, dtype = f.name, f.dataType.simpleString()
+        if name == "row_id":
+            continue
+        if dtype == "double":
+            text = f"CASE WHEN isnan({name}) THEN NULL ELSE CAST({name} AS VARCHAR) END"
+        elif dtype == "timestamp":
+            text = (f"strftime({name}, '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond({name}) % 1000000 = 0 THEN '' "
+                    f"ELSE '.' || lpad(CAST(microsecond({name}) % 1000000 AS VARCHAR), 6, '0') END")
+        else:
+            text = f"CAST({name} AS VARCHAR)"
+        parts.append(f"SELECT '{name}' AS column_name, row_id, loaded_at, {text} AS v FROM census_people")
+    return (
+        "WITH l AS (" + " UNION ALL ".join(parts) + "), n AS (SELECT * FROM l WHERE v IS NOT NULL), "
+        "f AS (SELECT column_name, v, min((row_id, loaded_at)) AS first_seen FROM n GROUP BY ALL), "
+        "r AS (SELECT column_name, v, row_number() OVER (PARTITION BY column_name ORDER BY first_seen, v) AS rn FROM f), "
+        "c AS (SELECT column_name, count(*) AS n_distinct, list(v ORDER BY rn) AS vals FROM r GROUP BY column_name), "
+        "fv AS (SELECT column_name, list(v ORDER BY rn) AS first_values FROM ("
+        "SELECT column_name, v, row_number() OVER (PARTITION BY column_name ORDER BY row_id, loaded_at, v) AS rn FROM n) "
+        "WHERE rn <= 3 GROUP BY column_name), "
+        "names AS (SELECT unnest([" + ", ".join(f"'{f.name}'" for f in CENSUS_SCHEMA.fields if f.name != "row_id")
+        + "]) AS column_name) "
+        "SELECT names.column_name, coalesce(c.n_distinct, 0) AS n_distinct, coalesce(c.n_distinct, 0) > 10 AS truncated, "
+        "coalesce(CASE WHEN c.n_distinct > 10 THEN c.vals[1:5] ELSE c.vals END, []) AS preview, "
+        "coalesce(fv.first_values, []) AS first_values "
+        "FROM names LEFT JOIN c ON names.column_name = c.column_name LEFT JOIN fv ON names.column_name = fv.column_name"
+    )
+
+
+PREVIEW_VALUES_SQL = _preview_sql()

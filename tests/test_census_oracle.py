@@ -48,6 +48,7 @@ CASES = [
     (catalog.census_quality_gate, catalog.CENSUS_QUALITY_GATE_SQL),
     (catalog.quality_report, catalog.QUALITY_REPORT_SQL),
     (features.one_hot, features.ONE_HOT_SQL),
+    (census.preview_census, census.PREVIEW_VALUES_SQL),
 ]
 
 
