@@ -393,11 +393,11 @@ def census_batches(
     return sampling.assign_batches(cur, size, "row_id", epochs, seed=seed)
 
 
-def _preview_sql() -> str:
+def _preview_sql(skip: tuple[str, ...] = ("row_id",)) -> str:
     parts = []
     for f in CENSUS_SCHEMA.fields:
         name, dtype = f.name, f.dataType.simpleString()
-        if name == "row_id":
+        if name in skip:
             continue
         if dtype == "double":
             text = f"CASE WHEN isnan({name}) THEN NULL ELSE CAST({name} AS VARCHAR) END"
@@ -415,7 +415,7 @@ def _preview_sql() -> str:
         "fv AS (SELECT column_name, list(v ORDER BY rn) AS first_values FROM ("
         "SELECT column_name, v, row_number() OVER (PARTITION BY column_name ORDER BY row_id, loaded_at, v) AS rn FROM n) "
         "WHERE rn <= 3 GROUP BY column_name), "
-        "names AS (SELECT unnest([" + ", ".join(f"'{f.name}'" for f in CENSUS_SCHEMA.fields if f.name != "row_id")
+        "names AS (SELECT unnest([" + ", ".join(f"'{f.name}'" for f in CENSUS_SCHEMA.fields if f.name not in skip)
         + "]) AS column_name) "
         "SELECT names.column_name, coalesce(c.n_distinct, 0) AS n_distinct, coalesce(c.n_distinct, 0) > 10 AS truncated, "
         "coalesce(CASE WHEN c.n_distinct > 10 THEN c.vals[1:5] ELSE c.vals END, []) AS preview, "
@@ -425,3 +425,44 @@ def _preview_sql() -> str:
 
 
 PREVIEW_VALUES_SQL = _preview_sql()
+
+
+def _infer_catalog_sql() -> str:
+    rows = []
+    for i, f in enumerate(CENSUS_SCHEMA.fields):
+        name, dtype = f.name, f.dataType.simpleString()
+        low = name.lower()
+        purpose = "target" if ("target" in low or "label" in low) else ("identifier" if "id" in low else "feature")
+        if dtype == "string":
+            rows.append(
+                f"SELECT {i} AS ordinal, '{name}' AS column_name, '{dtype}' AS data_type, "
+                f"CASE WHEN count(*) > 0 AND count(DISTINCT {name}) / count(*) < 0.1 THEN 'categorical' ELSE 'text' END AS semantic_type, "
+                f"'{purpose}' AS purpose, NULL::DOUBLE AS range_min, NULL::DOUBLE AS range_max, "
+                f"CASE WHEN count(*) > 0 AND count(DISTINCT {name}) / count(*) < 0.1 THEN list_sort(list(DISTINCT {name}) FILTER (WHERE {name} IS NOT NULL)) END AS categories, "
+                f"NULL AS lo_text, NULL AS hi_text FROM census_people"
+            )
+        elif dtype in ("double", "int", "bigint"):
+            v = f"CASE WHEN NOT isnan({name}) THEN {name} END" if dtype == "double" else name
+            render = (lambda e: f"CAST({e} AS VARCHAR)") if dtype == "double" else (lambda e: f"CAST(CAST({e} AS BIGINT) AS VARCHAR)")
+            rows.append(
+                f"SELECT {i}, '{name}', '{dtype}', 'numerical', '{purpose}', min({v})::DOUBLE, max({v})::DOUBLE, NULL::VARCHAR[], "
+                f"{render(f'min({v})')}, {render(f'max({v})')} FROM census_people"
+            )
+        else:
+            rows.append(
+                f"SELECT {i}, '{name}', '{dtype}', 'timestamp', '{purpose}', NULL::DOUBLE, NULL::DOUBLE, NULL::VARCHAR[], NULL, NULL"
+            )
+    return (
+        "WITH b(ordinal, column_name, data_type, semantic_type, purpose, range_min, range_max, categories, lo_text, hi_text) AS ("
+        + " UNION ALL ".join(rows) + "), p AS (" + _preview_sql(skip=()) + ") "
+        "SELECT b.ordinal::INTEGER AS ordinal, b.column_name, b.data_type, b.semantic_type, b.purpose, "
+        "b.range_min, b.range_max, b.categories, "
+        "'Auto-detected ' || b.semantic_type || ' column' || CASE "
+        "WHEN b.semantic_type = 'categorical' THEN ' with ' || CAST(len(b.categories) AS VARCHAR) || ' categories' "
+        "WHEN b.semantic_type = 'numerical' AND b.lo_text IS NOT NULL THEN ' ranging from ' || b.lo_text || ' to ' || b.hi_text "
+        "ELSE '' END AS description, p.first_values AS examples "
+        "FROM b JOIN p ON b.column_name = p.column_name"
+    )
+
+
+INFER_CATALOG_SQL = _infer_catalog_sql()

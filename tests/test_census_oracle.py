@@ -49,6 +49,7 @@ CASES = [
     (catalog.quality_report, catalog.QUALITY_REPORT_SQL),
     (features.one_hot, features.ONE_HOT_SQL),
     (census.preview_census, census.PREVIEW_VALUES_SQL),
+    (census.infer_census_catalog, census.INFER_CATALOG_SQL),
 ]
 
 
