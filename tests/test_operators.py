@@ -238,3 +238,36 @@ def test_anomaly_threshold_one_to_twenty(spark):
     assert abs(out.threshold.iloc[0] - 19.05) < 1e-9
     assert out.is_anomaly.sum() == 1
     assert pd.notna(out.threshold).all()
+
+
+def test_declared_schema_rejects_a_changed_file(spark, tmp_path):
+    import pytest as _pytest
+
+    from tablewise.sources.tables import SchemaMismatch, read_table
+
+    # A made-up census file whose age column arrives as text.
+    bad = spark.createDataFrame([(1, "42")], "row_id bigint, N_feature_0 string")
+    bad.write.parquet(str(tmp_path / "census_people.parquet"))
+    with _pytest.raises(SchemaMismatch):
+        read_table(spark, str(tmp_path), "census_people")
+
+
+def test_approximate_statistics_stay_within_bounds(spark, sf01):
+    from tablewise.plans import catalog, census
+
+    exact = {(r["column_name"], r["value"]): r for r in catalog.fit_census_stats(spark, sf01).collect()}
+    approx = {(r["column_name"], r["value"]): r for r in catalog.approx_census_stats(spark, sf01).collect()}
+    assert exact.keys() == approx.keys()
+    for key, e in exact.items():
+        a = approx[key]
+        assert a["n"] == e["n"]
+        if e["q25"] is not None:
+            assert a["q25"] <= a["q50"] <= a["q75"]
+    prof = {r["column_name"]: r for r in census.profile_census(spark, sf01).collect()}
+    for r in census.approx_profile_census(spark, sf01).collect():
+        d = prof[r["column_name"]]["distinct_count"]
+        if d <= 100:
+            assert r["distinct_approx"] == d
+        else:
+            assert abs(r["distinct_approx"] - d) <= 0.05 * d
+        assert r["distinct_approx"] <= r["row_count"] - r["missing"]
