@@ -11,7 +11,8 @@ totals are accumulated into offsets, and the window runs within buckets:
    may be a hot value holding a large share of the table, are split further
    by the tie key, so no bucket holds much more than ``1 / nbuckets`` of a
    group;
-3. per-bucket totals (a small table) become exclusive offsets;
+3. per-bucket totals (a small table, materialised once) become exclusive
+   offsets;
 4. a window partitioned by ``(group, bucket)`` adds the within-bucket prefix.
 
 Every step is a deterministic function of the data, so a lost task recomputes
@@ -24,7 +25,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewise.session import bounded_broadcast
+from tablewise.session import bounded_broadcast, cut_lineage
 
 _INF = float("inf")
 
@@ -115,7 +116,9 @@ def running_totals(
         *[F.col(k).alias(f"{k}__o") for k in bucket_keys],
         *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_off") for c in m_cols],
     )
-    offsets = bounded_broadcast(offsets)
+    # The offsets are small; materialising them once keeps the final job from
+    # recomputing them from the input.
+    offsets = bounded_broadcast(cut_lineage(offsets))
     cond = [F.col(k).eqNullSafe(F.col(f"{k}__o")) for k in bucket_keys]
     joined = keyed.join(offsets, cond, "inner").drop(*[f"{k}__o" for k in bucket_keys])
 
