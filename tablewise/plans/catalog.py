@@ -372,3 +372,40 @@ FROM r
 
 
 QUALITY_REPORT_SQL = _quality_report_sql()
+
+
+# ---------------------------------------------------------------------------
+# Delivery quality over time.
+
+
+def load_quality_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per load day, catalogued census column and rule: failing deliveries, rows
+    delivered that day, and the failing share, to watch delivery quality over time."""
+    rows = census_catalog_rows(spark, base)
+    deliveries = read_table(spark, base, "census_people").dropDuplicates(["row_id", "loaded_at"])
+    checked = quality.check_rows(deliveries, rows).withColumn("load_day", F.to_date("loaded_at"))
+    per_day = checked.groupBy("load_day").agg(F.count(F.lit(1)).alias("rows"))
+    tag = F.col("tag")
+    fails = (
+        checked.select("load_day", F.explode("failed").alias("tag"))
+        .select(
+            "load_day",
+            F.regexp_extract(tag, r"^(.*):([a-z]+)$", 1).alias("column_name"),
+            F.regexp_extract(tag, r"^(.*):([a-z]+)$", 2).alias("rule"),
+        )
+        .groupBy("load_day", "column_name", "rule")
+        .agg(F.count(F.lit(1)).alias("failures"))
+    )
+    return fails.join(per_day, "load_day").withColumn("share", F.col("failures") / F.col("rows"))
+
+
+LOAD_QUALITY_TREND_SQL = """
+WITH g AS (""" + CENSUS_QUALITY_GATE_SQL + """),
+d AS (SELECT DISTINCT row_id, loaded_at FROM census_people),
+days AS (SELECT CAST(loaded_at AS DATE) AS load_day, count(*) AS rows FROM d GROUP BY 1),
+t AS (SELECT CAST(loaded_at AS DATE) AS load_day, unnest(failed) AS tag FROM g),
+f AS (SELECT load_day, regexp_extract(tag, '^(.*):([a-z]+)$', 1) AS column_name,
+             regexp_extract(tag, '^(.*):([a-z]+)$', 2) AS rule, count(*) AS failures FROM t GROUP BY ALL)
+SELECT f.load_day, f.column_name, f.rule, f.failures, days.rows, f.failures / days.rows AS share
+FROM f JOIN days ON f.load_day = days.load_day
+"""

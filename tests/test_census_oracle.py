@@ -50,6 +50,7 @@ CASES = [
     (features.one_hot, features.ONE_HOT_SQL),
     (census.preview_census, census.PREVIEW_VALUES_SQL),
     (census.infer_census_catalog, census.INFER_CATALOG_SQL),
+    (catalog.load_quality_trend, catalog.LOAD_QUALITY_TREND_SQL),
 ]
 
 
