@@ -74,6 +74,14 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) ->
             yield batch.slice(a, b - a)
 
 
+def folded(data: np.ndarray, latin: bool = True) -> np.ndarray:
+    """UTF-8 bytes with A-Z, and with ``latin`` also the Latin-1 capitals, in lower case."""
+    low = _LOWER[data]
+    if latin and len(data):
+        low[np.flatnonzero((data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97) & (data[:-1] == 0xC3)) + 1] += 32
+    return low
+
+
 def word_hashes(data: np.ndarray, at: np.ndarray, word_byte: np.ndarray = _WORD_BYTE, fold_latin: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and the number of the first word of each text.
 
@@ -81,10 +89,7 @@ def word_hashes(data: np.ndarray, at: np.ndarray, word_byte: np.ndarray = _WORD_
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
-    low = _LOWER[data]
-    if fold_latin:
-        capital = np.flatnonzero((data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97) & (data[:-1] == 0xC3)) + 1
-        low[capital] += 32
+    low = folded(data, fold_latin)
     inside = word_byte[data]
     before = np.empty_like(inside)
     before[0], before[1:] = False, inside[:-1]
