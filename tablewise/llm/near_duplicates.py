@@ -166,7 +166,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     likely = pairs.join(sign("a"), "a").join(sign("b"), "b").where(equal >= (similarity - ESTIMATE_MARGIN) * BANDS * BAND_ROWS).select("a", "b")
     likely = written(likely, "likely")
     wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    suspects = written(rows.join(wanted, "id").dropDuplicates(["id"]), "suspects")
+    # The suspects grow with the corpus, so the texts are shuffled to them at every size.
+    suspects = written(rows.join(wanted.hint("merge"), "id").dropDuplicates(["id"]), "suspects")
     text = lambda x: suspects.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}"))
     links = likely.join(text("a"), "a").join(text("b"), "b").mapInArrow(partial(_verify, shingle_words=shingle_words, similarity=similarity), "a long, b long")
     groups = connected_groups(links).withColumnRenamed("id", "text_id")
@@ -190,4 +191,4 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 def one_of_each_class(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest id."""
     gone = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(gone.hint("merge"), "doc_id", "left_anti").select(docs.columns)
