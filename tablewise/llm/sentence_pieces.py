@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import SparkFiles
@@ -35,7 +36,7 @@ PARTS = [
     ("(?s).+", "(?!)"),
 ]
 # Words whose encodings a worker remembers at a time.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 _NORMAL, _USER_DEFINED, _BYTE, _UNUSED = 1, 4, 6, 5
 
 
@@ -58,14 +59,16 @@ class PieceTransducer:
         for value, i in self.byte.items():
             self.surface[i] = bytes([value])
         self.longest = max(map(len, self.score), default=1)
-        # The length of the longest piece with a given first and second character.
-        self.reach: dict[str, int] = {}
+        # The lengths, in descending order, of the pieces that begin the same three characters.
+        sizes: dict[str, set[int]] = {}
         for piece in self.score:
-            self.reach[piece[:2]] = max(len(piece), self.reach.get(piece[:2], 1))
-        self.unknown_weight = 10 - min(self.score.values(), default=0)
+            sizes.setdefault(piece[:3], {1, 2}).add(len(piece))
+        self.sizes = {start: sorted(found, reverse=True) for start, found in sizes.items()}
         self.words = re.compile(next(parts for parts, joint in PARTS if not any(re.search(joint, piece) for piece in self.score)))
-        self.known_words: dict[str, list[int]] = {}
-        self.adjacent: dict[tuple[str, str], bool] = {}
+        self.known_words: dict[str, tuple[int, ...]] = {}
+        self.older_words: dict[str, tuple[int, ...]] = {}
+        # By the numbers of two pieces (0 before the first one): whether the second may follow.
+        self.adjacent: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """Merge the characters of a short text, the best-scored pair first and the leftmost of equals."""
@@ -79,12 +82,7 @@ class PieceTransducer:
 
     def may_follow(self, left: str, right: str) -> bool:
         """Whether the arc of ``right`` after ``left`` (or at the start, after "") has a finite weight."""
-        key = (left, right)
-        if key not in self.adjacent:
-            if len(self.adjacent) >= REMEMBERED_WORDS:
-                self.adjacent.clear()
-            self.adjacent[key] = self.merged(left + right) == [x for x in key if x]
-        return self.adjacent[key]
+        return self.merged(left + right) == ([left, right] if left else [right])
 
     def finite_path(self, word: str) -> list[str]:
         """The only path of finite weight in a merge model, searched depth first with the longest arcs first.
@@ -92,23 +90,30 @@ class PieceTransducer:
         All paths of finite weight to a place end in the same piece, so a place from which
         the search had to turn back need not be reached again.
         """
+        number, sizes, adjacent = self.number, self.sizes, self.adjacent
         path: list[str] = []
-        at, left, dead, end = 0, "", set(), len(word)
-        size = self.reach.get(word[:2], 1)
+        at, left, before, dead, end, limit = 0, "", 0, set(), len(word), self.longest
         while at < end:
-            while size:
+            for size in sizes.get(word[at : at + 3], (2, 1)):
                 piece = word[at : at + size]
-                if (size == 1 or piece in self.score) and at + size <= end and at + size not in dead and self.may_follow(left, piece):
+                this = number.get(piece)
+                if size > limit or at + size > end or dead and at + size in dead:
+                    continue
+                if this is None or before is None:
+                    finite = (size == 1 or this is not None) and self.may_follow(left, piece)
+                else:
+                    finite = adjacent.get(before << 32 | this)
+                    if finite is None:
+                        finite = adjacent[before << 32 | this] = self.may_follow(left, piece)
+                if finite:
+                    path.append(piece)
+                    at, left, before, limit = at + size, piece, this, self.longest
                     break
-                size -= 1
-            if size:
-                path.append(piece)
-                at, left = at + size, piece
-                size = self.reach.get(word[at : at + 2], 1)
             else:
                 dead.add(at)
-                size = len(path.pop())
-                at, left, size = at - size, path[-1] if path else "", size - 1
+                limit = len(path.pop())
+                at, left, limit = at - limit, path[-1] if path else "", limit - 1
+                before = number.get(left) if left else 0
         return path
 
     def lightest_path(self, word: str) -> list[str]:
@@ -127,23 +132,21 @@ class PieceTransducer:
             at -= len(last[at])
         return path[::-1]
 
-    def _encode_word(self, word: str) -> list[int]:
+    def _encode_word(self, word: str) -> tuple[int, ...]:
         out: list[int] = []
         for piece in self.finite_path(word) if self.merges else self.lightest_path(word):
             out += [self.number[piece]] if piece in self.number else [self.byte[b] for b in piece.encode()]
-        if len(self.known_words) >= REMEMBERED_WORDS:
-            self.known_words.clear()
-        if len(word) < 64:
-            self.known_words[word] = out
-        return out
+        return tuple(out)
 
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        if text:
-            known = self.known_words
-            for word in self.words.findall(self.prefix + text.replace(" ", SPACE)):
-                out += known.get(word) or self._encode_word(word)
-        return out
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """The piece numbers of each text.  New words are encoded once, and remembered for the next call."""
+        words = [self.words.findall(self.prefix + text.replace(" ", SPACE)) if text else [] for text in texts]
+        if len(self.known_words) >= REMEMBERED_WORDS:
+            self.older_words, self.known_words = self.known_words, {}
+        known, older = self.known_words, self.older_words
+        for word in set().union(*words) - known.keys():
+            known[word] = older.get(word) or self._encode_word(word)
+        return [list(chain.from_iterable(map(known.__getitem__, own))) for own in words]
 
     def decode(self, pieces: list[int]) -> str:
         surface = self.surface
@@ -161,8 +164,9 @@ def _encode(batches: Iterator[pa.RecordBatch], file: str) -> Iterator[pa.RecordB
     model = _transducer(file)
     for whole in batches:
         for batch in slices(whole, "text"):
-            pieces = [None if text is None else model.encode(text) for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(pieces, pa.list_(pa.int32()))], names=["doc_id", "pieces"])
+            pieces = model.encode([text or "" for text in batch["text"].to_pylist()])
+            lists = pa.array(pieces, pa.list_(pa.int32()), mask=batch["text"].is_null().to_numpy(zero_copy_only=False))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], names=["doc_id", "pieces"])
 
 
 def _decode(batches: Iterator[pa.Array], file: str) -> Iterator[pa.Array]:
