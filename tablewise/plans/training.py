@@ -46,7 +46,7 @@ def _train_heads(spark: SparkSession, base: str, targets: dict[str, str], trunk:
         Settings(channels=64, trunk=trunk, lr=0.001, epochs=3, batch=256),
     )
     out = workspace(spark, model)
-    training.save_model(spark, trained, f"{out}/model")
+    training.save_model(spark, trained, enc.encoder, f"{out}/model")
     training.history_frame(spark, trained, model).write.mode("overwrite").parquet(f"{out}/loss_history")
     return trained, enc, encoded
 
@@ -81,44 +81,37 @@ def single_task_runs(spark: SparkSession, base: str) -> DataFrame:
     """Three linear models (is_senior, noisy_age, four-bin age group), 80/20 split,
     with per-epoch training and validation losses and validation metrics."""
     cur = census(spark, base)
-    age = F.col("N_feature_0")
-    cur = cur.where(age.isNotNull() & ~F.isnan(age))
+    age = F.when(~F.isnan("N_feature_0"), F.col("N_feature_0"))
     cur = cut_lineage(cur.withColumns({
-        "is_senior": transforms.threshold_flag(age, ">=", 50),
+        "is_senior": F.when(age.isNotNull(), transforms.threshold_flag(age, ">=", 50)),
         "noisy_age": transforms.add_gaussian_noise(age, 2.0, F.col("row_id"), 42, "noisy_age"),
         "age_group": transforms.bucketize(age, transforms.AGE_GROUP4_EDGES, transforms.AGE_GROUP4_LABELS),
     }))
-    rows = split_rows(cur, [0.8, 0.2])
     out = workspace(spark, "single_task_runs")
-    dropped = rows.agg(
-        F.lit(0).alias("is_senior"), F.lit(0).alias("noisy_age"), F.count_if(F.col("age_group").isNull()).alias("age_group")
-    )
+    specs = {"is_senior": "binary", "noisy_age": "regression", "age_group": "multiclass"}
+    dropped = cur.agg(*[F.count_if(F.col(name).isNull()).alias(name) for name in specs])
     dropped.write.mode("overwrite").parquet(f"{out}/dropped_rows")
     results = []
-    specs = [("is_senior", "binary", "val_accuracy"), ("noisy_age", "regression", "val_rmse"),
-             ("age_group", "multiclass", "val_accuracy")]
-    for name, kind, metric in specs:
+    for name, kind in specs.items():
+        # Rows without this target are dropped before the split, so they shape neither slices nor statistics.
+        rows = split_rows(cur.where(F.col(name).isNotNull()), [0.8, 0.2])
         enc = training.encode_rows(rows, CENSUS_NUMERICS, CENSUS_CATEGORICALS, {name: kind})
         encoded = cut_lineage(enc.rows)
 
-        def per_epoch(epoch, snap, val_rows, name=name, kind=kind, metric=metric):
-            preds = training.predictions(val_rows, snap).where(F.col("label").isNotNull())
-            out = F.col("outputs")
+        def per_epoch(epoch, _, val, name=name, kind=kind):
+            loss, n, hits = val[name]
             if kind == "regression":
-                value = F.sqrt(F.avg(F.pow(out[0] - F.col("label"), 2)))
+                results.append((name, epoch, "val_rmse", loss ** 0.5 if n else None))
             else:
-                guess = (out[0] > 0).cast("double") if kind == "binary" else (
-                    F.array_position(out, F.array_max(out)) - 1).cast("double")
-                value = F.lit(100.0) * F.avg((guess == F.col("label")).cast("double"))
-            results.append((name, epoch, metric, preds.agg(value.alias("v")).first()["v"]))
+                results.append((name, epoch, "val_accuracy", 100.0 * hits / n if n else None))
 
         trained = training.fit_network(
             encoded.where(F.col("part") == "train"), encoded.where(F.col("part") == "val"), enc,
             Settings(channels=32, trunk=LINEAR_TRUNK, lr=0.01, epochs=5, batch=128), on_epoch=per_epoch,
         )
         for epoch, split, task, _, loss in trained.history:
-            results.append((task, epoch, f"{'train' if split == 'train' else 'val'}_loss", loss))
-        training.save_model(spark, trained, f"{out}/model_{name}")
+            results.append((task, epoch, f"{split}_loss", loss))
+        training.save_model(spark, trained, enc.encoder, f"{out}/model_{name}")
     return spark.createDataFrame(results, "task string, epoch int, metric string, value double")
 
 
@@ -136,7 +129,7 @@ def multitask_run(spark: SparkSession, base: str) -> DataFrame:
         Settings(channels=32, trunk=SHARED_TRUNK, lr=0.001, epochs=3, batch=256),
     )
     out = workspace(spark, "multitask_run")
-    training.save_model(spark, trained, f"{out}/model")
+    training.save_model(spark, trained, enc.encoder, f"{out}/model")
     training.history_frame(spark, trained, "multitask").write.mode("overwrite").parquet(f"{out}/loss_history")
     rep = training.evaluate(training.predictions(encoded.where(F.col("part") == "val"), trained))
     return rep.select("task", "metric", "value")
@@ -178,7 +171,7 @@ def compare_feature_sets(spark: SparkSession, base: str, task: str = "is_senior"
     results = None
     for name, rows, nums, cats in (("original", base_rows, CENSUS_NUMERICS, CENSUS_CATEGORICALS),
                                    ("pca", pca_rows, score_cols, [])):
-        enc = training.encode_rows(rows, nums, cats, {task: "binary"})
+        enc = training.encode_rows(rows, nums, cats, {task: (BINARY | REGRESSION | MULTICLASS)[task]})
         encoded = cut_lineage(enc.rows)
         trained = training.fit_network(
             encoded.where(F.col("part") == "train"), encoded.where(F.col("part") == "val"), enc, settings
@@ -206,15 +199,18 @@ def multitask_attention_run(spark: SparkSession, base: str) -> DataFrame:
         Settings(channels=64, trunk=(), lr=0.001, epochs=3, batch=512, attention=(2, 8, "all")),
     )
     out = workspace(spark, "multitask_attention_run")
-    training.save_model(spark, trained, f"{out}/model")
+    training.save_model(spark, trained, enc.encoder, f"{out}/model")
     training.history_frame(spark, trained, "attention").write.mode("overwrite").parquet(f"{out}/loss_history")
     rep = training.evaluate(training.predictions(encoded.where(F.col("part").isin("val", "test")), trained))
     return rep.select("split", "task", "metric", "value")
 
 
-def catalog_driven_training(spark: SparkSession, base: str, epochs: int = 3) -> DataFrame:
-    """Features and the first target chosen from the census catalog; a classifier with
-    attention over the categorical columns joined with the numerics, tested per epoch."""
+def _train_from_catalog(spark: SparkSession, base: str, epochs: int, on_epoch=None):
+    """A classifier whose features and target the census catalog names.
+
+    Returns the trained network, its encoder, the target's name and the folder it is saved in.
+    ``on_epoch(epoch, trained, test_rows)`` runs after every epoch.
+    """
     from tablewise.plans.catalog import census_catalog_rows
 
     cat = census_catalog_rows(spark, base)
@@ -232,20 +228,43 @@ def catalog_driven_training(spark: SparkSession, base: str, epochs: int = 3) ->
     enc = training.encode_rows(rows, nums, cats, {target: "multiclass"})
     encoded = cut_lineage(enc.rows)
     test = encoded.where(F.col("part") == "test")
-    results = []
-
-    def per_epoch(epoch, snap, test_rows):
-        preds = training.predictions(test_rows, snap).where(F.col("label").isNotNull())
-        out = F.col("outputs")
-        guess = (F.array_position(out, F.array_max(out)) - 1).cast("double")
-        acc = preds.agg(F.avg((guess == F.col("label")).cast("double")).alias("a")).first()["a"]
-        results.append((epoch, acc, len(nums) + len(cats), target))
-
     trained = training.fit_network(
-        encoded.where(F.col("part") == "train"), test, enc,
+        encoded.where(F.col("part") == "train"), encoded.where(F.col("part") == "val"), enc,
         Settings(channels=64, trunk=(("dense", 1.0), ("relu",)), lr=0.001, epochs=epochs, batch=128,
                  attention=(2, 4, "categorical")),
-        on_epoch=per_epoch,
+        on_epoch=on_epoch and (lambda epoch, snap, _: on_epoch(epoch, snap, test)),
     )
-    training.save_model(spark, trained, workspace(spark, "catalog_driven_training") + "/model")
-    return spark.createDataFrame(results, "epoch int, test_accuracy double, n_features int, target string")
+    path = workspace(spark, "catalog_driven_training") + "/model"
+    training.save_model(spark, trained, enc.encoder, path)
+    return trained, enc.encoder, target, path
+
+
+def catalog_driven_training(spark: SparkSession, base: str, epochs: int = 3) -> DataFrame:
+    """Features and the first target chosen from the census catalog; a classifier with
+    attention over the categorical columns joined with the numerics, tested per epoch."""
+    accuracies = []
+
+    def per_epoch(epoch, snap, test_rows):
+        (_, n, hits), = training.evaluate_losses(test_rows, snap.arch, snap.params, list(snap.arch.tasks)).values()
+        accuracies.append((epoch, hits / n if n else None))
+
+    _, encoder, target, _ = _train_from_catalog(spark, base, epochs, per_epoch)
+    n_features = len(encoder.numerics) + len(encoder.categoricals)
+    return spark.createDataFrame([(*x, n_features, target) for x in accuracies], "epoch int, test_accuracy double, n_features int, target string")
+
+
+def classified_rows(df: DataFrame, trained: training.Trained, encoder: training.Encoder, target: str) -> DataFrame:
+    """(row_id, split, predicted, probability): the class with the largest score, the smaller value on ties."""
+    values = F.array(*[F.lit(int(x)) for x in encoder.classes[target]])
+    outputs, top = F.col("outputs"), F.array_max("outputs")
+    share = 1 / F.aggregate(outputs, F.lit(0.0), lambda total, x: total + F.exp(x - top))
+    tied = F.filter(values, lambda value, i: F.get(outputs, i) == top)
+    scores = training.score_rows(df, trained, encoder, target).select("row_id", F.array_min(tied).alias("predicted"), share.alias("probability"))
+    return df.select("row_id", "split").join(scores, "row_id").select("row_id", "split", "predicted", "probability")
+
+
+def score_saved_model(spark: SparkSession, base: str) -> DataFrame:
+    """Train the catalog-driven classifier, load it from its files alone, and score every current census record."""
+    _, _, target, path = _train_from_catalog(spark, base, epochs=3)
+    trained, encoder = training.load_model(spark, path)
+    return classified_rows(census(spark, base), trained, encoder, target)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tablewise.operators import network, training
 from tablewise.operators.network import Architecture, Task
+from tablewise.plans import training as plans
+from tablewise.plans.census import census
 
 TRUNKS = {
     "binary": (("dropout", 0.0), ("dense", 0.5), ("relu",)),
@@ -82,9 +85,33 @@ def test_regression_beats_the_mean(spark):
     assert mse < float(preds.label.var(ddof=0))
 
 
-def test_row_order_is_a_permutation_that_changes_by_epoch():
-    ids = np.arange(1000, dtype=np.int64)
-    a, b = training._row_order(ids, 42, 1), training._row_order(ids, 42, 2)
-    assert sorted(a.tolist()) == list(range(1000))
-    assert not np.array_equal(a, b)
-    assert np.array_equal(a, training._row_order(ids, 42, 1))
+def test_mini_batches_cover_all_rows_in_order():
+    frames = [pd.DataFrame({"num": [[float(i)] for i in part], "codes": [[0]] * len(part), "y": [float(i) for i in part]}) for part in (range(7), [], range(7, 20))]
+    batches = list(training.mini_batches(frames, [Task("y", "regression")], 6))
+    assert [len(b[0]) for b in batches] == [6, 6, 6, 2]
+    assert np.concatenate([b[2]["y"] for b in batches]).tolist() == list(range(20))
+
+
+def test_regression_loss_is_in_the_targets_units(spark):
+    df = spark.range(400).select(F.col("id").alias("row_id"), F.lit(1.0).alias("x"), (F.col("id") % 2 * 200.0).alias("y"), F.lit("train").alias("part"))
+    enc = training.encode_rows(df, ["x"], [], {"y": "regression"})
+    trained = training.fit_network(enc.rows, enc.rows, enc, training.Settings(channels=4, epochs=1, lr=0.001))
+    # The best constant is 100 away from every row.
+    assert 9_000 < trained.history[-1][4] < 12_000
+
+
+def test_single_task_runs_beat_the_majority_and_report_dropped_rows(spark, sf001):
+    found = {(r["task"], r["epoch"], r["metric"]): r["value"] for r in plans.single_task_runs(spark, sf001).collect()}
+    assert len(found) == 3 * 5 * 3
+    rows = plans.split_rows(census(spark, sf001).where("N_feature_0 is not null and not isnan(N_feature_0)"), [0.8, 0.2])
+    share = rows.where("part = 'val'").agg(F.avg((F.col("N_feature_0") >= 50).cast("int"))).first()[0]
+    assert found["is_senior", 5, "val_accuracy"] >= 100 * max(share, 1 - share) - 1e-9
+
+
+def test_a_saved_model_scores_as_before_saving(spark, sf001):
+    trained, encoder, target, path = plans._train_from_catalog(spark, sf001, epochs=1)
+    rows = census(spark, sf001)
+    before = plans.classified_rows(rows, trained, encoder, target).toPandas().set_index("row_id").sort_index()
+    after = plans.classified_rows(rows, *training.load_model(spark, path), target).toPandas().set_index("row_id").sort_index()
+    assert len(after) == rows.count() and (before.predicted == after.predicted).all()
+    assert np.allclose(before.probability, after.probability, atol=1e-6) and after.probability.between(0.5 - 1e-9, 1).all()
