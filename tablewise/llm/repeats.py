@@ -13,6 +13,7 @@ What is left begins with a repeated string.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -40,13 +41,13 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def find_pieces(data: np.ndarray, at: np.ndarray, length: int = REPEAT_BYTES) -> tuple[np.ndarray, ...]:
-    """Pieces of the texts in ``data``: anchor hash, content hash, first byte and size.
+    """Pieces of the texts in ``data``: anchor hash, content hash, first byte, size, and the anchor's place in the piece.
 
     A piece holds all strings of ``length`` bytes in a row that share an anchor; none crosses texts.
     """
     anchor_bytes = min(ANCHOR_BYTES, length)
     if len(data) < length:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
     power, inverse = _power_table(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * power[:-1], out=total[1:])
@@ -60,7 +61,7 @@ def find_pieces(data: np.ndarray, at: np.ndarray, length: int = REPEAT_BYTES) ->
     first = np.flatnonzero(np.diff(anchor[strings], prepend=-1) | (np.diff(text[strings], prepend=-1) > 0))
     start, last = strings[first], strings[np.append(first[1:] - 1, len(strings) - 1)]
     content = mix((total[last + length] - total[start]) * inverse[start] + (last - start).astype(np.uint64))
-    return anchors[anchor[start]], content, start, last + length - start
+    return anchors[anchor[start]], content, start, last + length - start, anchor[start] - start
 
 
 def repeats_previous(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +106,7 @@ def repeats_previous(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.n
 def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole, "text"):
-            anchor, _, _, _ = find_pieces(*text_bytes(batch["text"]), length)
+            anchor, *_ = find_pieces(*text_bytes(batch["text"]), length)
             yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64))], names=["anchor"])
 
 
@@ -113,10 +114,10 @@ def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
     for whole in batches:
         for batch in slices(whole, "text"):
             data, at = text_bytes(batch["text"])
-            anchor, content, start, size = find_pieces(data, at, length)
+            anchor, content, start, size, place = find_pieces(data, at, length)
             text = np.searchsorted(at, start, "right") - 1
-            columns = [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), batch["id"].take(pa.array(text)), pa.array(start - at[text]), pa.array(size.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "content", "id", "start", "size"])
+            columns = [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), batch["id"].take(pa.array(text)), pa.array(start - at[text]), pa.array(size.astype(np.int32)), pa.array(place.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "content", "id", "start", "size", "place"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,10 +126,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(whole, "text"):
             rows = []
             for id_, text, wanted in zip(batch["id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), batch["wanted"].to_pylist()):
-                rows += [(x["anchor"], x["crowded"], id_, x["start"], text[x["start"] : x["start"] + x["size"]]) for x in wanted]
-            columns = list(zip(*rows)) or [[]] * 5
-            kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["anchor", "crowded", "id", "start", "piece"])
+                rows += [(x["anchor"], x["crowded"], id_, x["start"], x["place"], text[x["start"] : x["start"] + x["size"]]) for x in wanted]
+            columns = list(zip(*rows)) or [[]] * 6
+            kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["anchor", "crowded", "id", "start", "place", "piece"])
 
 
 def later_strings(ids: np.ndarray, starts: np.ndarray, pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,23 +151,37 @@ def later_strings(ids: np.ndarray, starts: np.ndarray, pieces: list[bytes], leng
     return ids[own], starts[own] + begin - at[own], starts[own] + end - 1 - at[own] + length
 
 
+def sides(length: int) -> int:
+    """Bytes that two equal strings share before their anchor, or else after it, at least."""
+    return (length - min(ANCHOR_BYTES, length) + 1) // 2
+
+
 def _expand(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Compare pieces that arrive sorted by anchor, in batches that hold all pieces of their anchors."""
-
-    def compared(ids: list, starts: list, pieces: list) -> pa.RecordBatch:
-        found = later_strings(np.array(ids), np.array(starts), pieces, length)
+    side, anchor_bytes = sides(length), min(ANCHOR_BYTES, length)
+
+    def compared(rows: list[tuple]) -> pa.RecordBatch:
+        # Pieces that share neither side of their anchor with another one have no string in common with it.
+        before = [(anchor, piece[place - side : place]) if place >= side else None for anchor, _, _, place, piece in rows]
+        after = [(anchor, piece[place + anchor_bytes : place + anchor_bytes + side], 1) for anchor, _, _, place, piece in rows]
+        seen = Counter(before + after)
+        rows = [row for row, b, a in zip(rows, before, after) if b and seen[b] > 1 or seen[a] > 1]
+        if not rows:
+            return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 3, names=["id", "begin", "end"])
+        _, ids, starts, _, pieces = zip(*rows)
+        found = later_strings(np.array(ids), np.array(starts), list(pieces), length)
         return pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["id", "begin", "end"])
 
-    ids, starts, pieces, held, before = [], [], [], 0, None
+    rows, held = [], 0
     for batch in batches:
-        for anchor, id_, start, piece in zip(*(batch[name].to_pylist() for name in ("anchor", "id", "start", "piece"))):
-            if anchor != before and held >= BATCH_BYTES:
-                yield compared(ids, starts, pieces)
-                ids, starts, pieces, held = [], [], [], 0
-            ids.append(id_), starts.append(start), pieces.append(piece)
-            held, before = held + len(piece), anchor
-    if pieces:
-        yield compared(ids, starts, pieces)
+        for row in zip(*(batch[name].to_pylist() for name in ("anchor", "id", "start", "place", "piece"))):
+            if held >= BATCH_BYTES and row[0] != rows[-1][0]:
+                yield compared(rows)
+                rows, held = [], 0
+            rows.append(row)
+            held += len(row[4])
+    if rows:
+        yield compared(rows)
 
 
 def _digests(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -209,16 +224,26 @@ def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     rows = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
     anchors = rows.select("text").mapInArrow(partial(_anchors, length=length), "anchor long")
     repeated = written(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
-    pieces = rows.mapInArrow(partial(_pieces, length=length), "anchor long, content long, id long, start long, size int")
+    pieces = rows.mapInArrow(partial(_pieces, length=length), "anchor long, content long, id long, start long, size int, place int")
     pieces = written(pieces.join(repeated.hint("merge"), "anchor"), "pieces")
-    first = written(pieces.groupBy("anchor", "content").agg(F.min(F.struct("id", "start", "size")).alias("first")), "first")
+    first = written(pieces.groupBy("anchor", "content").agg(F.min(F.struct("id", "start", "size", "place")).alias("first")), "first")
     again = pieces.join(first, ["anchor", "content"]).where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
     kinds = first.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    wanted = F.struct("anchor", (F.col("kinds") > CROWDED).alias("crowded"), F.col("first.start").alias("start"), F.col("first.size").alias("size"))
+    wanted = F.struct("anchor", (F.col("kinds") > CROWDED).alias("crowded"), F.col("first.start").alias("start"), F.col("first.size").alias("size"), F.col("first.place").alias("place"))
     wanted = first.join(kinds, "anchor").groupBy(F.col("first.id").alias("id")).agg(F.collect_list(wanted).alias("wanted"))
-    cut = written(rows.join(wanted.hint("merge"), "id").mapInArrow(_cut, "anchor long, crowded boolean, id long, start long, piece binary"), "cut")
+    cut = written(rows.join(wanted.hint("merge"), "id").mapInArrow(_cut, "anchor long, crowded boolean, id long, start long, place int, piece binary"), "cut")
     compared = cut.where("not crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(partial(_expand, length=length), "id long, begin long, end long")
-    strings = cut.where("crowded").mapInArrow(partial(_digests, length=length), "digest binary, id long, start long")
+    side, anchor_bytes = sides(length), min(ANCHOR_BYTES, length)
+    near = cut.where("crowded").withColumns(
+        {
+            "before": F.when(F.col("place") >= side, F.xxhash64(F.substring("piece", F.col("place") - side + 1, F.lit(side)))),
+            "after": F.xxhash64(F.substring("piece", F.col("place") + anchor_bytes + 1, F.lit(side))),
+        }
+    )
+    for name in ("before", "after"):
+        shared = near.groupBy("anchor", name).agg(F.count("*").alias("n")).where(f"n > 1 and {name} is not null")
+        near = near.join(shared.withColumnRenamed("n", f"n_{name}"), ["anchor", name], "left")
+    strings = near.where("n_before is not null or n_after is not null").select("id", "start", "piece").mapInArrow(partial(_digests, length=length), "digest binary, id long, start long")
     earliest = strings.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     crowded = strings.join(earliest, "digest").where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
     span = lambda begin, size: (F.col(begin).alias("begin"), (F.col(begin) + size).alias("end"))
