@@ -36,7 +36,7 @@ PARTS = [
     ("(?s).+", "(?!)"),
 ]
 # Words whose encodings a worker remembers at a time.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 150_000
 _NORMAL, _USER_DEFINED, _BYTE, _UNUSED = 1, 4, 6, 5
 
 
@@ -160,13 +160,16 @@ def _transducer(file: str) -> PieceTransducer:
         return PieceTransducer(model.read())
 
 
-def _encode(batches: Iterator[pa.RecordBatch], file: str) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], file: str, with_decoded: bool = False) -> Iterator[pa.RecordBatch]:
     model = _transducer(file)
     for whole in batches:
-        for batch in slices(whole, "text"):
+        for batch in slices(whole, "text", 1_000_000):
             pieces = model.encode([text or "" for text in batch["text"].to_pylist()])
-            lists = pa.array(pieces, pa.list_(pa.int32()), mask=batch["text"].is_null().to_numpy(zero_copy_only=False))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], names=["doc_id", "pieces"])
+            missing = batch["text"].is_null().to_numpy(zero_copy_only=False)
+            columns = {"doc_id": batch["doc_id"], "pieces": pa.array(pieces, pa.list_(pa.int32()), mask=missing)}
+            if with_decoded:
+                columns["decoded"] = pa.array([model.decode(x) for x in pieces], pa.string(), mask=missing)
+            yield pa.RecordBatch.from_pydict(columns)
 
 
 def _decode(batches: Iterator[pa.Array], file: str) -> Iterator[pa.Array]:
@@ -175,15 +178,16 @@ def _decode(batches: Iterator[pa.Array], file: str) -> Iterator[pa.Array]:
         yield pa.array([None if not x.is_valid else model.decode(x.values.to_pylist()) for x in batch], pa.string())
 
 
-def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_texts(docs: DataFrame, model_path: str, with_decoded: bool = False) -> DataFrame:
     """(doc_id, pieces) per row of ``docs``: the piece numbers of the whole text.
 
-    A null text gives null and an empty one no pieces.  Ids may repeat or be null; other
-    columns are ignored.
+    ``with_decoded`` adds the text decoded from them.  A null text gives null and an empty one
+    no pieces.  Ids may repeat or be null; other columns are ignored.
     """
     docs.sparkSession.sparkContext.addFile(model_path)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(partial(_encode, file=os.path.basename(model_path)), "doc_id long, pieces array<int>")
+    encode = partial(_encode, file=os.path.basename(model_path), with_decoded=with_decoded)
+    return rows.mapInArrow(encode, "doc_id long, pieces array<int>" + ", decoded string" * with_decoded)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -206,4 +210,4 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def as_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``docs`` as rows of doc_id, pieces and the text decoded from them."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return decode_pieces(encode_texts(docs, model_path), model_path)
+    return encode_texts(docs, model_path, with_decoded=True)
