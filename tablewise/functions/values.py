@@ -52,13 +52,18 @@ def render_double(col: Column) -> Column:
     ).otherwise(F.format_string("%.1f", col))
 
 
+def utc_date(col: Column) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
+
+
 def render_timestamp(col: Column) -> Column:
-    """'YYYY-MM-DD HH:MM:SS' in the session time zone, fractions only when non-zero."""
-    micros = F.pmod(F.unix_micros(col), F.lit(1_000_000))
-    base = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
-    return F.when(micros == 0, base).otherwise(
-        F.concat(base, F.lit("."), F.lpad(micros.cast("string"), 6, "0"))
-    )
+    """'YYYY-MM-DD HH:MM:SS' in UTC, fractions only when non-zero."""
+    micros = F.pmod(F.unix_micros(col), F.lit(86_400_000_000))
+    second = F.floor(micros / 1_000_000)
+    clock = F.format_string("%02d:%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    base, part = F.concat_ws(" ", utc_date(col).cast("string"), clock), micros % 1_000_000
+    return F.when(col.isNotNull(), F.when(part == 0, base).otherwise(F.concat(base, F.lit("."), F.lpad(part.cast("string"), 6, "0"))))
 
 
 def render_value(col: Column, dtype: T.DataType) -> Column:

@@ -2,9 +2,8 @@
 indicators, standardisation and model-ready rows.
 
 Fitted state (vocabularies, label codes, feature statistics) is a small table
-with one row per category or feature.  It is applied with broadcast joins
-behind a size check, or with literal arrays sized by the feature count, so
-encoding a row never leaves whole-stage generated code.
+with one row per category or feature.  Callers write it once; it is applied with
+joins that Spark chooses by size, or with literal arrays sized by the feature count.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewise.session import BROADCAST_MAX_ROWS, bounded_broadcast
 
 
 def long_strings(df: DataFrame, cols: list[str], keep_null: bool = False) -> DataFrame:
@@ -37,19 +35,14 @@ def vocabulary_sizes(vocab: DataFrame, cols: list[str]) -> dict[str, int]:
     return {c: int(sizes.get(c, 0)) for c in cols}
 
 
-def _vocab_side(vocab: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(vocab) if small else vocab
-
-
 def join_codes(df: DataFrame, vocab: DataFrame, cols: list[str], prefix: str = "_code_") -> DataFrame:
     """Add ``<prefix><i>``: the vocabulary code of column i, NULL when unseen or NULL."""
-    small = vocab.count() <= BROADCAST_MAX_ROWS
     out = df
     for i, c in enumerate(cols):
         side = vocab.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_val_{i}"), F.col("code").alias(f"{prefix}{i}")
         )
-        out = out.join(_vocab_side(side, small), out[c] == F.col(f"_val_{i}"), "left").drop(f"_val_{i}")
+        out = out.join(side, out[c] == F.col(f"_val_{i}"), "left").drop(f"_val_{i}")
     return out
 
 
@@ -87,9 +80,9 @@ def encode_labels(
     k = codes.groupBy("task").agg(F.count(F.lit(1)).cast("int").alias("num_classes"))
     types = df.sparkSession.createDataFrame(list(tasks.items()), "task string, task_type string")
     out = (
-        counts.join(bounded_broadcast(codes), ["task", "label"], "left")
+        counts.join(codes, ["task", "label"], "left")
         .join(F.broadcast(types), "task")
-        .join(bounded_broadcast(k), "task", "left")
+        .join(k, "task", "left")
         .withColumn("num_classes", F.coalesce("num_classes", F.lit(0)))
     )
     invalid = F.when(F.col("task_type") == "binary", F.col("num_classes") != 2).otherwise(F.col("num_classes") < 2)

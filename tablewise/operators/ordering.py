@@ -7,10 +7,9 @@ totals are accumulated into offsets, and the window runs within buckets:
 1. one aggregate finds approximate quantile cut points of the order value and
    of the tie key (a bounded number of values);
 2. a binary-search ``Bucketizer`` assigns each row an ordered bucket.  Every
-   cut value gets a bucket of its own, and rows equal to a cut value, which
-   may be a hot value holding a large share of the table, are split further
-   by the tie key, so no bucket holds much more than ``1 / nbuckets`` of a
-   group;
+   cut value gets a bucket of its own, and rows equal to a hot value, which
+   fills several quantiles, are split further by the tie key, so no bucket
+   holds much more than ``1 / nbuckets`` of a group;
 3. per-bucket totals (a small table, materialised once) become exclusive
    offsets;
 4. a window partitioned by ``(group, bucket)`` adds the within-bucket prefix.
@@ -21,18 +20,20 @@ the same positions.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewise.session import bounded_broadcast, cut_lineage
+from tablewise.session import cut_lineage
 
 _INF = float("inf")
 
 
-def default_buckets(df: DataFrame) -> int:
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(16, parts)
+# Ordered buckets per running total, whatever the partition setting; a bucket is a window
+# partition, so each holds about this fraction of a group.
+BUCKETS = 256
 
 
 def _cut_points(values: list[float] | None) -> list[float]:
@@ -59,7 +60,7 @@ def running_totals(
     total within a group (``tie`` unique there) for the result to be exact.
     """
     group_cols = list(group_cols or [])
-    nb = nbuckets or default_buckets(df)
+    nb = nbuckets or BUCKETS
     prim = order_value.cast("double")
     if descending:
         prim = -prim
@@ -70,13 +71,17 @@ def running_totals(
             "_ord_td": tie.cast("double"),
         }
     ).withColumns({f"_ord_m_{name}": expr for name, expr in measures.items()})
+    # Read three times below, evaluated once.
+    base = cut_lineage(base)
 
     fractions = [i / nb for i in range(1, nb)]
     cuts = base.agg(
-        F.percentile_approx("_ord_p", fractions, 1000 * nb).alias("p"),
-        F.percentile_approx("_ord_td", fractions, 1000 * nb).alias("t"),
+        F.percentile_approx("_ord_p", fractions, 20 * nb).alias("p"),
+        F.percentile_approx("_ord_td", fractions, 20 * nb).alias("t"),
     ).first()
     p_splits = _cut_points(cuts["p"])
+    # A value that fills a whole bucket is several cut points at once.
+    hot = sorted(v for v, n in Counter(cuts["p"] or []).items() if n > 1)
     t_splits = _cut_points(cuts["t"])
 
     keyed = base.withColumns(
@@ -100,7 +105,7 @@ def running_totals(
             "_ord_k": F.when(missing, F.lit(2 * len(p_splits) + 2)).otherwise(
                 2 * pb + F.when(on_cut, 0).otherwise(1)
             ),
-            "_ord_s": F.when(missing | on_cut, F.col("_ord_tb").cast("int")).otherwise(0),
+            "_ord_s": F.when(missing | F.col("_ord_p").isin(hot), F.col("_ord_tb").cast("int")).otherwise(0),
         }
     ).drop("_ord_pin", "_ord_tin", "_ord_pb", "_ord_tb")
 
@@ -118,7 +123,7 @@ def running_totals(
     )
     # The offsets are small; materialising them once keeps the final job from
     # recomputing them from the input.
-    offsets = bounded_broadcast(cut_lineage(offsets))
+    offsets = cut_lineage(offsets)
     cond = [F.col(k).eqNullSafe(F.col(f"{k}__o")) for k in bucket_keys]
     joined = keyed.join(offsets, cond, "inner").drop(*[f"{k}__o" for k in bucket_keys])
 

@@ -19,7 +19,7 @@ from tablewise.functions.values import is_missing, is_numeric, present, render_v
 # Columns whose estimated distinct count is at most this are counted exactly
 # by the approximate profile (cheap: their long form is tiny after map-side
 # aggregation), which makes small counts exact.
-EXACT_DISTINCT_BELOW = 1000
+EXACT_DISTINCT_BELOW = 100
 
 
 def _fields(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[T.StructField]:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewise.functions.values import is_missing, is_numeric
-from tablewise.session import bounded_broadcast
 
 # Semantic types accepted by the catalog linter.
 SEMANTIC_TYPES = ["numerical", "categorical", "text", "datetime", "boolean", "timestamp", "binary"]
@@ -121,7 +120,7 @@ def quality_report(df: DataFrame, catalog_rows: list, max_missing: float = 0.05)
             [(i, v) for i, _, cats in cat_rows for v in cats], "pos int, value string"
         )
         invalid = (
-            values.join(bounded_broadcast(allowed), ["pos", "value"], "left_anti")
+            values.join(allowed, ["pos", "value"], "left_anti")
             .groupBy("pos")
             .agg(F.array_sort(F.collect_list("value")).alias("invalid_categories"))
         )
@@ -196,7 +195,3 @@ def migrate_columns(df: DataFrame, rules: list[MigrationRule]) -> tuple[DataFram
             expr = rule.transform(F.col(f"`{name}`"))
             cols.append(expr.alias(rule.target, metadata=rule.metadata) if rule.metadata else expr.alias(rule.target))
     return df.select(*cols), log
-
-
-def dtype_name(df: DataFrame, name: str) -> T.DataType:
-    return df.schema[name].dataType

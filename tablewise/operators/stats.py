@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.operators.ordering import with_positions
-from tablewise.session import bounded_broadcast
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -61,7 +60,7 @@ def exact_quantiles(long: DataFrame, probs: tuple[float, ...] = QUARTILES) -> Da
         )
     targets = spark.createDataFrame(wanted, "column_name string, q int, position long, weight double, side string")
     ranked = with_positions(long, F.col("value"), F.col("_tie"), group_cols=["column_name"])
-    picked = ranked.join(bounded_broadcast(targets), ["column_name", "position"])
+    picked = ranked.join(targets, ["column_name", "position"])
     per_q = picked.groupBy("column_name", "q").agg(F.sum(F.col("value") * F.col("weight")).alias("v"))
     return per_q.groupBy("column_name").pivot("q", list(range(len(probs)))).agg(F.first("v")).select(
         "column_name", *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))]

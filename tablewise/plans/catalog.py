@@ -3,16 +3,17 @@ data dictionaries, role projections, quality checks, linting and migration."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewise.functions.values import utc_date
 from tablewise.operators import profile, quality, stats
 from tablewise.plans.census import CURRENT_CENSUS_SQL, census
 from tablewise.functions.values import parse_number
 from tablewise.session import workspace
 from tablewise.sources import annotated, catalog_store
 from tablewise.sources.current import current_catalog
-from tablewise.sources.tables import CENSUS_CATEGORICALS, CENSUS_NUMERICS, read_table
+from tablewise.sources.tables import CATALOG_SCHEMA, CENSUS_CATEGORICALS, CENSUS_NUMERICS, read_table
 
 CENSUS_TABLE = "adult_census"
 
@@ -374,6 +375,50 @@ FROM r
 QUALITY_REPORT_SQL = _quality_report_sql()
 
 
+# ---------------------------------------------------------------------------
+# Version history.
+
+
+def catalog_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every catalogued column: from when to when it held and which fields it changed."""
+    feed = read_table(spark, base, "column_catalog")
+    entry = ["table_name", "column_name"]
+    newest = Window.partitionBy(*entry, "updated_at").orderBy(F.desc("entry_id"))
+    versions = feed.withColumn("_n", F.row_number().over(newest)).where("_n = 1")
+    by_time = Window.partitionBy(*entry).orderBy("updated_at")
+    fields = sorted(set(feed.columns) - {"entry_id", "updated_at", *entry})
+    before = F.lag(F.struct(*fields)).over(by_time)
+    changed = [F.when(~F.col(c).eqNullSafe(before[c]), F.lit(c)) for c in fields]
+    version = F.row_number().over(by_time)
+    return versions.select(
+        *entry,
+        version.alias("version"),
+        "entry_id",
+        F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(by_time).alias("valid_to"),
+        "deleted",
+        F.when(version > 1, F.array_compact(F.array(*changed))).otherwise(F.array().cast("array<string>")).alias("changed_fields"),
+    )
+
+
+_HISTORY_FIELDS = sorted({f.name for f in CATALOG_SCHEMA.fields} - {"entry_id", "updated_at", "table_name", "column_name"})
+CATALOG_HISTORY_SQL = (
+    """
+WITH v AS (
+  SELECT *, row_number() OVER w AS version, lead(updated_at) OVER w AS valid_to, """
+    + ", ".join(f"lag({c}) OVER w AS old_{c}" for c in _HISTORY_FIELDS)
+    + """
+  FROM (SELECT DISTINCT ON (table_name, column_name, updated_at) * FROM column_catalog
+        ORDER BY table_name, column_name, updated_at, entry_id DESC)
+  WINDOW w AS (PARTITION BY table_name, column_name ORDER BY updated_at))
+SELECT table_name, column_name, version, entry_id, updated_at AS valid_from, valid_to, deleted,
+       CASE WHEN version = 1 THEN [] ELSE list_filter(["""
+    + ", ".join(f"CASE WHEN {c} IS DISTINCT FROM old_{c} THEN '{c}' END" for c in _HISTORY_FIELDS)
+    + """], lambda x: x IS NOT NULL) END AS changed_fields
+FROM v
+"""
+)
+
 # ---------------------------------------------------------------------------
 # Delivery quality over time.
 
@@ -383,7 +428,7 @@ def load_quality_trend(spark: SparkSession, base: str) -> DataFrame:
     delivered that day, and the failing share, to watch delivery quality over time."""
     rows = census_catalog_rows(spark, base)
     deliveries = read_table(spark, base, "census_people").dropDuplicates(["row_id", "loaded_at"])
-    checked = quality.check_rows(deliveries, rows).withColumn("load_day", F.to_date("loaded_at"))
+    checked = quality.check_rows(deliveries, rows).withColumn("load_day", utc_date(F.col("loaded_at")))
     per_day = checked.groupBy("load_day").agg(F.count(F.lit(1)).alias("rows"))
     tag = F.col("tag")
     fails = (

@@ -20,6 +20,7 @@ from tablewise.sources.tables import (
     CENSUS_CATEGORICALS,
     CENSUS_NUMERICS,
     CENSUS_SCHEMA,
+    check_files,
     read_table,
 )
 
@@ -82,7 +83,9 @@ def write_current_census(spark: SparkSession, base: str, out: str) -> DataFrame:
     overwrite mode, so a rerun or a restart after a failure leaves the same
     table.
     """
-    current = census(spark, base)
+    deliveries = read_table(spark, base, "census_people")
+    check_files(deliveries, CENSUS_SCHEMA)
+    current = current_census(deliveries)
     current.write.mode("overwrite").partitionBy("split").parquet(out)
     return spark.read.parquet(out).select(*CENSUS_COLUMNS)
 
@@ -93,6 +96,15 @@ def census_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 CENSUS_INGEST_SQL = CURRENT_CENSUS_SQL
 
+
+def load_dataset(spark: SparkSession, base: str, split: str | None = "train") -> DataFrame:
+    """The census deliveries of one named split as stored, or of all splits for None."""
+    rows = read_table(spark, base, "census_people")
+    return rows if split is None else rows.where(F.col("split") == split)
+
+
+LOAD_DATASET_SQL = "SELECT * FROM census_people WHERE split = 'train'"
+
 # ---------------------------------------------------------------------------
 # Query shapes over the current census.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.operators import analytics, metrics
@@ -193,3 +193,44 @@ SELECT f.run_id, f.task, f.split, NULL, NULL, NULL, NULL, avg(f.f1),
        any_value(coalesce(2 * refp.pr * refp.rc / nullif(refp.pr + refp.rc, 0), 0))
 FROM f JOIN refp USING (run_id, task, split) GROUP BY f.run_id, f.task, f.split
 """
+
+# ---------------------------------------------------------------------------
+# Choosing a model.
+
+
+def compare_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Per task and run: held-out losses, rank, best epoch, and how long training went on after it."""
+    losses = metrics.task_losses(scores(spark, base)).where(F.col("task") != "total")
+    held_out = losses.groupBy("task", "run_id").agg(
+        *[F.max(F.when(F.col("split") == split, F.col("loss"))).alias(f"{split}_loss") for split in ("val", "test")]
+    )
+    history = metrics.loss_history(batch_log(spark, base)).where(F.col("task") != "total")
+    counted = (F.col("split") == "val") & ~F.isnan("loss")
+    epochs = history.groupBy("task", "run_id").agg(
+        F.min(F.when(counted, F.struct("loss", "epoch"))).alias("best"), F.max("epoch").alias("last_epoch")
+    )
+    order = Window.partitionBy("task").orderBy(F.col("val_loss").asc_nulls_last(), "run_id")
+    return held_out.join(epochs, ["task", "run_id"], "full").select(
+        "task",
+        "run_id",
+        F.row_number().over(order).alias("rank"),
+        "val_loss",
+        "test_loss",
+        F.col("best.epoch").alias("best_epoch"),
+        F.col("best.loss").alias("best_epoch_loss"),
+        "last_epoch",
+        (F.col("last_epoch") - F.col("best.epoch")).alias("epochs_past_best"),
+    )
+
+
+COMPARE_RUNS_SQL = f"""
+WITH l AS (SELECT task, run_id, max(loss) FILTER (split = 'val') AS val_loss, max(loss) FILTER (split = 'test') AS test_loss
+           FROM ({TASK_LOSSES_SQL}) WHERE task <> 'total' GROUP BY ALL),
+h AS (SELECT * FROM ({LOSS_HISTORY_SQL}) WHERE task <> 'total'),
+b AS (SELECT task, run_id, epoch AS best_epoch, loss AS best_epoch_loss FROM h WHERE split = 'val' AND NOT isnan(loss)
+      QUALIFY row_number() OVER (PARTITION BY task, run_id ORDER BY loss, epoch) = 1),
+e AS (SELECT task, run_id, max(epoch) AS last_epoch FROM h GROUP BY ALL)
+SELECT task, run_id, row_number() OVER (PARTITION BY task ORDER BY val_loss NULLS LAST, run_id) AS rank, val_loss, test_loss,
+       best_epoch, best_epoch_loss, last_epoch, last_epoch - best_epoch AS epochs_past_best
+FROM l FULL JOIN e USING (task, run_id) LEFT JOIN b USING (task, run_id)
+"""

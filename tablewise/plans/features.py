@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.operators import encoding, pca, stats, transforms
@@ -133,7 +135,7 @@ class FeatureSpace:
 
 def feature_space(cur: DataFrame) -> FeatureSpace:
     vocab = encoding.fit_vocabulary(cur, CENSUS_CATEGORICALS, count_name="n_all")
-    layout = encoding.one_hot_layout(vocab, CENSUS_CATEGORICALS).cache()
+    layout = cut_lineage(encoding.one_hot_layout(vocab, CENSUS_CATEGORICALS))
     rows = encoding.one_hot(cur, layout, CENSUS_CATEGORICALS)
     scaler = encoding.scaler_stats(cur, CENSUS_NUMERICS, layout)
     return FeatureSpace(rows, layout, scaler, [f for f, _, _ in scaler])
@@ -142,7 +144,7 @@ def one_hot(spark: SparkSession, base: str) -> DataFrame:
     """Indicator positions per current row; the (pos, feature) table is written beside."""
     cur = census(spark, base)
     vocab = encoding.fit_vocabulary(cur, CENSUS_CATEGORICALS, count_name="n_all")
-    layout = encoding.one_hot_layout(vocab, CENSUS_CATEGORICALS)
+    layout = cut_lineage(encoding.one_hot_layout(vocab, CENSUS_CATEGORICALS))
     layout.select("pos", "feature").write.mode("overwrite").parquet(workspace(spark, "one_hot") + "/features")
     return encoding.one_hot(cur, layout, CENSUS_CATEGORICALS).select("row_id", "indices", "width")
 
@@ -287,6 +289,55 @@ def pca_target_grid(spark: SparkSession, base: str, bins: int = 20) -> DataFrame
     targets = transforms.derive_targets(cur).select(*DERIVED_TARGET_COLUMNS)
     return target_grid(project(space, fit, 2), targets, bins)
 
+SEPARATED_TARGETS = BINARY_TARGETS + MULTICLASS_TARGETS
+
+
+def separability(scores: DataFrame, targets: DataFrame, names: list[str], widths: range = range(2, 10)) -> DataFrame:
+    """Per target and number of components k: the mean silhouette with squared distances over all rows.
+
+    A row's mean squared distance to a class follows from the class's count, vector sum and sum
+    of squares, so every row counts and no pair of rows is formed.
+    """
+    spark = scores.sparkSession
+    labels = F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).cast("string").alias("class")) for t in names])
+    rows = cut_lineage(scores.join(targets.select("row_id", *names), "row_id").select("scores", F.inline(labels)).where("class is not null"))
+    parts = rows.select("target", "class", F.posexplode("scores").alias("component", "score"))
+    sums = parts.groupBy("target", "class", "component").agg(F.count("*").alias("n"), F.sum("score").alias("s"), F.sum(F.col("score") ** 2).alias("q"))
+    classes: dict[str, dict] = {}
+    for r in sums.orderBy("target", "class", "component").collect():
+        classes.setdefault(r["target"], {}).setdefault(r["class"], []).append((r["n"], r["s"], r["q"]))
+
+    def silhouettes(frames):
+        for pdf in frames:
+            for target, own in pdf.groupby("target"):
+                names, sizes = sorted(classes[target]), np.array([classes[target][c][0][0] for c in sorted(classes[target])], float)
+                _, s, q = np.moveaxis(np.array([classes[target][c] for c in names]), 2, 0)
+                x, mine = np.stack(own["scores"].to_numpy()), np.searchsorted(names, own["class"].to_numpy(dtype=str))
+                at = np.arange(len(x))
+                for k in widths:
+                    total = sizes * (x[:, :k] ** 2).sum(1)[:, None] - 2 * x[:, :k] @ s[:, :k].T + q[:, :k].sum(1)
+                    total = np.maximum(total, 0)
+                    a = total[at, mine] / np.maximum(sizes[mine] - 1, 1)
+                    other = total / sizes
+                    other[at, mine] = np.inf
+                    b = other.min(1)
+                    valid = (sizes[mine] > 1) & np.isfinite(b) & (np.maximum(a, b) > 0)
+                    value = np.where(valid, (b - a) / np.where(valid, np.maximum(a, b), 1), 0) if len(names) > 1 else np.zeros(len(x))
+                    yield pd.DataFrame({"target": [target], "k": [k], "total": [value.sum()], "n": [len(x)]})
+
+    found = rows.mapInPandas(silhouettes, "target string, k int, total double, n long").groupBy("target", "k").agg((F.sum("total") / F.sum("n")).alias("silhouette"))
+    every = spark.createDataFrame([(t, k) for t in names for k in widths], "target string, k int")
+    best = Window.partitionBy("target").orderBy(F.desc("silhouette"), "k")
+    return every.join(found, ["target", "k"], "left").na.fill({"silhouette": 0.0}).withColumn("is_best", F.row_number().over(best) == 1)
+
+
+def target_separability(spark: SparkSession, base: str) -> DataFrame:
+    """How well each classification target separates the current census in component space, and the best k."""
+    cur = cut_lineage(census(spark, base))
+    space = feature_space(cur)
+    return separability(project(space, fit_census_pca(space), 10), transforms.derive_targets(cur), SEPARATED_TARGETS)
+
+
 def pca_report(spark: SparkSession, base: str) -> DataFrame:
     """The whole PCA analysis from one fit, as (section, item, value) rows.
 
@@ -310,6 +361,8 @@ def pca_report(spark: SparkSession, base: str) -> DataFrame:
     a = flagged.agg(F.count_if("is_anomaly").alias("n"), F.first("threshold").alias("t")).first()
     rows += [("anomalies", "flagged", float(a["n"])), ("anomalies", "threshold", a["t"])]
     targets = transforms.derive_targets(cur).select(*DERIVED_TARGET_COLUMNS)
+    parted = separability(scores, targets, SEPARATED_TARGETS).collect()
+    rows += [("separability", f"{r['target']}_k{r['k']}", r["silhouette"]) for r in parted]
     grid = target_grid(scores, targets).groupBy("target").agg(F.count(F.lit(1)).alias("cells")).collect()
     rows += [("grid", r["target"], float(r["cells"])) for r in grid]
     return spark.createDataFrame(rows, "section string, item string, value double")

@@ -1,4 +1,4 @@
-"""Session helpers: shared-folder resolution and bounded broadcasts.
+"""Session helpers: shared-folder resolution and written intermediate tables.
 
 Jobs that write tables or cut lineage need a folder every executor can reach.
 That folder is the one the cluster names in ``spark.checkpoint.dir``.  Only a
@@ -11,12 +11,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Row bound under which a derived side table (vocabularies, cut points,
-# per-bucket totals) is broadcast; larger sides go through a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
@@ -47,19 +41,12 @@ def workspace(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark)}/tablewise/{job}/{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven to be small.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back.
 
-    The count runs one small job over ``df``, which callers only use for
-    derived tables (statistics, vocabularies, totals).  Above the bound the
-    frame is returned unchanged, so the planner uses a shuffle join, with
-    adaptive skew handling for hot keys.
+    Later steps read only the columns they use, a lost executor does not recompute what
+    came before, and Spark chooses joins by the size of the files.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = workspace(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,6 +7,8 @@ loudly instead of silently producing NULL columns.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -137,12 +139,8 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema``, rejecting files that differ.
-
-    The stored schema comes from the file footers (merged across files, so a
-    single odd file is caught); only names and types are compared.
-    """
-    stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    """Read Parquet at ``path`` with ``schema``, rejecting a table whose columns or types differ."""
+    stored = spark.read.parquet(path).schema
     if _shape(stored) != _shape(schema):
         raise SchemaMismatch(
             f"{path}: stored columns {_shape(stored)} differ from declared {_shape(schema)}"
@@ -150,6 +148,19 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
+def check_files(table: DataFrame, schema: T.StructType) -> None:
+    """Reject a table if a single one of its files lacks a column or has another type.
+
+    Reads the footer of every file, so it belongs where deliveries come in and not in every read.
+    """
+    read = table.sparkSession.read
+    with ThreadPoolExecutor(16) as pool:
+        files = table.inputFiles()
+        for file, stored in zip(files, pool.map(lambda file: read.parquet(file).schema, files)):
+            if _shape(stored) != _shape(schema):
+                raise SchemaMismatch(f"{file}: stored columns {_shape(stored)} differ from declared {_shape(schema)}")
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` from folder ``base`` (``<base>/<name>.parquet``)."""
     path = table_path(base, name)
@@ -157,15 +168,3 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     if schema is None:
         return spark.read.parquet(path)
     return read_declared(spark, path, schema)
-
-
-def load_dataset(spark: SparkSession, path: str, split: str | None = None) -> DataFrame:
-    """Read a table, optionally only the rows of one named split.
-
-    On a table written partitioned by ``split`` the filter prunes partitions;
-    otherwise it is pushed into the Parquet scan.
-    """
-    df = spark.read.parquet(path)
-    if split is not None:
-        df = df.where(df["split"] == split)
-    return df

@@ -23,19 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewise.functions.values import utc_date
 from tablewise.operators import metrics
 from tablewise.operators import questions as qops
 from tablewise.sources.tables import SCHEMAS, table_path
 
 
 def log_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A file stream over table ``name`` in folder ``base``."""
-    path = table_path(base, name)
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", path.rsplit("/", 1)[1])
-        .parquet(base)
-    )
+    """A file stream over table ``name`` in folder ``base``: a folder of part files, or a single file."""
+    path, stream = table_path(base, name), spark.readStream.schema(SCHEMAS[name])
+    single = any(file.endswith(f"/{name}.parquet") for file in spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
+    # A stream watches folders; a single file is picked out of its folder by name.
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(base) if single else stream.parquet(path)
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -73,7 +72,7 @@ def start_question_intake(spark: SparkSession, base: str, out: str, checkpoint:
 
 def _with_day_intent(stream: DataFrame) -> DataFrame:
     intent, _ = qops.intent_columns(qops.lowered_text(stream))
-    return stream.withColumns({"day": F.to_date(F.col("asked_at")), "intent": intent})
+    return stream.withColumns({"day": utc_date(F.col("asked_at")), "intent": intent})
 
 
 def start_intent_counts(spark: SparkSession, base: str, out: str, checkpoint: str) -> list[StreamingQuery]:

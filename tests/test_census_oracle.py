@@ -51,6 +51,9 @@ CASES = [
     (census.preview_census, census.PREVIEW_VALUES_SQL),
     (census.infer_census_catalog, census.INFER_CATALOG_SQL),
     (catalog.load_quality_trend, catalog.LOAD_QUALITY_TREND_SQL),
+    (catalog.catalog_history, catalog.CATALOG_HISTORY_SQL),
+    (evaluation.compare_runs, evaluation.COMPARE_RUNS_SQL),
+    (census.load_dataset, census.LOAD_DATASET_SQL),
 ]
 
 
