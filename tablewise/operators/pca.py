@@ -1,23 +1,26 @@
 """PCA of standardised numeric and one-hot features.
 
-The fit needs only the ``d x d`` covariance of the standardised features.  It
-is accumulated exactly and sparsely: each row emits the products of its
-non-zero centred entries (6 numerics and at most one indicator per
-categorical column), and a partial-then-final aggregate sums them per
-feature pair.  The cost per row depends on the column count, not on the
-one-hot width, and only the ``d x d`` sums reach the driver, where NumPy
-solves the symmetric eigenproblem.  Scores are then computed per row with
+The fit needs only the ``d x d`` covariance of the standardised features.
+Every task adds up the products of its own rows, one matrix product per slice
+of rows, and passes on one sum per feature pair, however many rows it read.
+Only the ``d x d`` totals reach the driver, where NumPy solves the symmetric
+eigenproblem.  Scores are then computed per row with
 literal loading arrays, inside generated code.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows that enter one matrix product.
+SLICE_ROWS = 4096
+
 
 @dataclass
 class PCAFit:
@@ -41,14 +44,28 @@ class PCAFit:
         return self.eigenvalues / total if total > 0 else np.zeros_like(self.eigenvalues)
 
 
-def _entries(numerics: list[str], means: list[float], indices: Column) -> Column:
-    """Non-zero centred entries of a row as array<struct<i int, v double>>."""
-    nums = []
-    for i, (c, m) in enumerate(zip(numerics, means)):
-        v = F.when(~F.isnan(F.col(c)), F.col(c).cast("double") - F.lit(m))
-        nums.append(F.struct(F.lit(i).alias("i"), F.coalesce(v, F.lit(0.0)).alias("v")))
-    ind = F.transform(indices, lambda p: F.struct((p + len(numerics)).alias("i"), F.lit(1.0).alias("v")))
-    return F.concat(F.array(*nums), ind)
+def partial_products(batches: Iterator[pa.RecordBatch], means: np.ndarray, d: int) -> Iterator[pa.RecordBatch]:
+    """Sums over a task's rows of the products of every two features, as (a, b, s) with a <= b.
+
+    The numeric columns come first and are centred by ``means``, a missing value counting as the
+    mean; the last column holds the positions of the indicators that are 1.  Feature ``d`` is 1
+    on every row, so its own product counts the rows.
+    """
+    k, gram = len(means), np.zeros((d + 1, d + 1))
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            part = batch.slice(at, SLICE_ROWS)
+            x = np.zeros((part.num_rows, d + 1))
+            x[:, d] = 1.0
+            for i in range(k):
+                value = part.column(i).to_numpy(zero_copy_only=False).astype(float)
+                x[:, i] = np.where(np.isnan(value), 0.0, value - means[i])
+            hot = part.column(k)
+            on = np.repeat(np.arange(part.num_rows), hot.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            x[on, k + hot.flatten().to_numpy(zero_copy_only=False)] = 1.0
+            gram += x.T @ x
+    a, b = np.nonzero(np.triu(gram))
+    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(gram[a, b])], names=["a", "b", "s"])
 
 
 def fit_pca(
@@ -68,32 +85,12 @@ def fit_pca(
     k = len(numerics)
     means = np.array([m for _, m, _ in scaler], dtype=float)
     sds = np.array([s for _, _, s in scaler], dtype=float)
-    rows = df.select(_entries(numerics, list(means[:k]), F.col(indices)).alias("e"))
-    pairs = rows.select(
-        F.inline(
-            F.flatten(
-                F.transform(
-                    "e",
-                    lambda a, ia: F.transform(
-                        F.slice("e", ia + 1, F.size("e")),
-                        lambda b: F.struct(
-                            F.least(a["i"], b["i"]).alias("a"),
-                            F.greatest(a["i"], b["i"]).alias("b"),
-                            (a["v"] * b["v"]).alias("v"),
-                        ),
-                    ),
-                )
-            )
-        )
-    )
-    sums = pairs.groupBy("a", "b").agg(F.sum("v").alias("s")).collect()
-    n = df.count()
-    gram = np.zeros((d, d))
-    for r in sums:
-        a, b, s = r["a"], r["b"], r["s"]
-        gram[a, b] += s
-        if a != b:
-            gram[b, a] += s
+    values = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(numerics)], F.col(indices).alias("hot"))
+    products = values.mapInArrow(lambda batches: partial_products(batches, means[:k], d), "a int, b int, s double")
+    gram = np.zeros((d + 1, d + 1))
+    for a, b, s in products.groupBy("a", "b").agg(F.sum("s")).collect():
+        gram[a, b] = gram[b, a] = s
+    n, gram = int(gram[d, d]), gram[:d, :d]
     cov = gram / max(n, 1)
     p = means[k:]
     cov[k:, k:] -= np.outer(p, p)
