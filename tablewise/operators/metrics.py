@@ -75,10 +75,11 @@ def f1_from_counts(tp: Column, fp: Column, fn: Column) -> tuple[Column, Column,
 
 
 def binary_f1(pred: DataFrame, by: list[str] = BY) -> DataFrame:
-    """tp, fp, fn, precision, recall and F1 per ``by``; a zero denominator gives 0."""
+    """n, tp, fp, fn, precision, recall and F1 per ``by``; a zero denominator gives 0."""
     rows = pred.where(F.col("label").isNotNull() & F.col("predicted").isNotNull())
     lab, prd = F.col("label"), F.col("predicted")
     counts = rows.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if((lab == 1) & (prd == 1)).alias("tp"),
         F.count_if((lab == 0) & (prd == 1)).alias("fp"),
         F.count_if((lab == 1) & (prd == 0)).alias("fn"),
@@ -89,7 +90,7 @@ def binary_f1(pred: DataFrame, by: list[str] = BY) -> DataFrame:
 
 def multiclass_f1(pred: DataFrame, by: list[str] = BY) -> DataFrame:
     """Per-class precision, recall and F1, plus a summary row (class_code NULL)
-    with the macro F1 and the binary formula applied to codes 0 and 1."""
+    with n, the macro F1 and the binary formula applied to codes 0 and 1."""
     rows = pred.where(F.col("label").isNotNull() & F.col("predicted").isNotNull())
     conf = rows.groupBy(*by, "label", "predicted").agg(F.count(F.lit(1)).alias("c"))
     diag = F.when(F.col("label") == F.col("predicted"), F.col("c")).otherwise(0)
@@ -108,20 +109,23 @@ def multiclass_f1(pred: DataFrame, by: list[str] = BY) -> DataFrame:
     macro = per_class.groupBy(*by).agg(F.avg("f1").alias("macro_f1"))
     lab, prd = F.col("label"), F.col("predicted")
     ref = rows.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if((lab == 1) & (prd == 1)).alias("tp"),
         F.count_if((lab == 0) & (prd == 1)).alias("fp"),
         F.count_if((lab == 1) & (prd == 0)).alias("fn"),
     )
     _, _, ref_f1 = f1_from_counts(F.col("tp"), F.col("fp"), F.col("fn"))
-    summary = macro.join(ref.select(*by, ref_f1.alias("ref_f1")), by).select(
+    summary = macro.join(ref.select(*by, "n", ref_f1.alias("ref_f1")), by).select(
         *by,
         F.lit(None).cast("int").alias("class_code"),
         *[F.lit(None).cast("double").alias(c) for c in ("precision", "recall", "f1")],
         "macro_f1",
         "ref_f1",
+        "n",
     )
     per_class = per_class.select(
-        "*", F.lit(None).cast("double").alias("macro_f1"), F.lit(None).cast("double").alias("ref_f1")
+        "*", F.lit(None).cast("double").alias("macro_f1"), F.lit(None).cast("double").alias("ref_f1"),
+        F.lit(None).cast("long").alias("n"),
     )
     return per_class.unionByName(summary)
 
@@ -191,33 +195,40 @@ def task_losses(df: DataFrame, by: list[str] = ("run_id", "split"), task: str =
     return per_task.unionByName(total.select(*by, task, "n", "loss"))
 
 
-def evaluate_tasks(scores: DataFrame) -> DataFrame:
-    """Long (run_id, split, task, metric, value) report of every task type."""
-    pred = predict(scores)
-    key = ["run_id", "split", "task"]
-
-    def longify(df: DataFrame, metrics: list[str]) -> DataFrame:
-        return df.select(
-            *key,
-            F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])),
-        )
+def measure_tasks(scores: DataFrame, groups: list[str] = ()) -> DataFrame:
+    """Every metric of every task type, as (run_id, split, task, *groups, metric, n, value).
 
+    ``n`` is the number of scores the metric counts.  ``groups`` are further columns, without
+    NULLs, by which all metrics are taken apart.
+    """
+    by = ["run_id", "split", "task", *groups]
+    pred = predict(scores)
     binary = pred.where(F.col("task_type") == "binary")
     multi = pred.where(F.col("task_type") == "multiclass")
-    reg = pred.where(F.col("task_type") == "regression")
-    acc = longify(accuracy(pred.where(F.col("task_type").isin("binary", "multiclass"))), ["accuracy"])
-    auc_in = binary.withColumn("score", F.try_element_at(F.col("outputs"), F.lit(1)))
-    auc = longify(roc_auc(auc_in), ["auc"])
-    bf1 = longify(binary_f1(binary), ["f1"])
-    mf1 = longify(
-        multiclass_f1(multi).where(F.col("class_code").isNull()).withColumn("f1", F.col("macro_f1")), ["f1"]
-    )
-    regm = longify(regression_metrics(reg), ["mse", "mae", "rmse"])
-    loss = longify(task_losses(scores), ["loss"])
-    out = acc
-    for part in (auc, bf1, mf1, regm, loss):
-        out = out.unionByName(part)
-    return out
+
+    def longify(df: DataFrame, metrics: dict[str, str]) -> DataFrame:
+        values = [F.struct(F.lit(m).alias("metric"), F.col("n").cast("long").alias("n"), F.col(c).cast("double").alias("value")) for m, c in metrics.items()]
+        return df.select(*by, F.inline(F.array(*values)))
+
+    hits = accuracy(pred.where(F.col("task_type").isin("binary", "multiclass")), by)
+    f1 = binary_f1(binary, by).select(*by, "n", "f1").unionByName(
+        multiclass_f1(multi, by).where(F.col("class_code").isNull()).select(*by, "n", F.col("macro_f1").alias("f1"))
+    )
+    auc = roc_auc(binary.withColumn("score", F.try_element_at(F.col("outputs"), F.lit(1))), by=by)
+    errors = regression_metrics(pred.where(F.col("task_type") == "regression"), by=by)
+    losses = task_losses(scores, [c for c in by if c != "task"])
+    return (
+        longify(hits, {"accuracy": "accuracy"})
+        .unionByName(longify(auc.withColumn("n", F.col("positives") + F.col("negatives")), {"auc": "auc"}))
+        .unionByName(longify(f1, {"f1": "f1"}))
+        .unionByName(longify(errors, {m: m for m in ("mse", "mae", "rmse")}))
+        .unionByName(longify(losses, {"loss": "loss"}))
+    )
+
+
+def evaluate_tasks(scores: DataFrame) -> DataFrame:
+    """Long (run_id, split, task, metric, value) report of every task type."""
+    return measure_tasks(scores).drop("n")
 
 
 def resolve_attempts(batch_log: DataFrame) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.operators import analytics, metrics
+from tablewise.plans.census import census
+from tablewise.session import cut_lineage
 from tablewise.sources.tables import read_table
 
 
@@ -45,12 +49,12 @@ def roc_auc(spark: SparkSession, base: str) -> DataFrame:
 
 def binary_f1(spark: SparkSession, base: str) -> DataFrame:
     """Confusion counts, precision, recall and F1 for binary tasks."""
-    return metrics.binary_f1(_classified(spark, base).where(F.col("task_type") == "binary"))
+    return metrics.binary_f1(_classified(spark, base).where(F.col("task_type") == "binary")).drop("n")
 
 
 def multiclass_f1(spark: SparkSession, base: str) -> DataFrame:
     """Per-class and macro F1 for multi-class tasks."""
-    return metrics.multiclass_f1(_classified(spark, base).where(F.col("task_type") == "multiclass"))
+    return metrics.multiclass_f1(_classified(spark, base).where(F.col("task_type") == "multiclass")).drop("n")
 
 
 def regression_metrics(spark: SparkSession, base: str) -> DataFrame:
@@ -234,3 +238,42 @@ SELECT task, run_id, row_number() OVER (PARTITION BY task ORDER BY val_loss NULL
        best_epoch, best_epoch_loss, last_epoch, last_epoch - best_epoch AS epochs_past_best
 FROM l FULL JOIN e USING (task, run_id) LEFT JOIN b USING (task, run_id)
 """
+
+# ---------------------------------------------------------------------------
+# Bias between groups of people.
+
+SENSITIVE_COLUMNS = ["C_feature_5", "C_feature_6"]  # population group, sex
+
+
+def measure_groups(scores: DataFrame, people: DataFrame, attributes: list[str]) -> DataFrame:
+    """Every metric per run, split and task for each group of people, beside the value for everyone.
+
+    ``scores`` are logged outputs, ``people`` has one row per ``row_id``.  Group names ignore
+    case and outer spaces.  People without a value, and scored rows that ``people`` lacks, form
+    the NULL group of the attribute.
+    """
+    name = lambda c: F.coalesce(F.translate(F.trim(c), ascii_uppercase, ascii_lowercase), F.lit(""))
+    everyone = F.struct(F.lit("").alias("attribute"), F.lit("").alias("group_value"))
+    groups = [F.struct(F.lit(c).alias("attribute"), name(c).alias("group_value")) for c in attributes]
+    columns = ["run_id", "split", "task", "task_type", "label", "outputs"]
+    rows = cut_lineage(
+        scores.select("row_id", *columns)
+        .join(people.select("row_id", *attributes), "row_id", "left")
+        .select(*columns, F.inline(F.array(everyone, *groups)))
+    )
+    by = ["run_id", "split", "task", "attribute", "group_value"]
+    counted = metrics.predict(rows).where("task_type = 'binary' and label is not null and predicted is not null")
+    positive = counted.groupBy(*by).agg(F.lit("positive_rate").alias("metric"), F.count("*").alias("n"), F.avg("predicted").alias("value"))
+    values = cut_lineage(
+        metrics.measure_tasks(rows, ["attribute", "group_value"]).where("task != 'total'").unionByName(positive)
+    )
+    key = ["run_id", "split", "task", "metric"]
+    overall = values.where("attribute = ''").select(*key, F.col("value").alias("overall"))
+    return values.where("attribute != ''").join(overall, key).select(
+        "run_id", "split", "task", "attribute", F.nullif("group_value", F.lit("")).alias("group_value"), "metric", "n", "value", "overall"
+    )
+
+
+def bias_report(spark: SparkSession, base: str) -> DataFrame:
+    """How the logged models do for each sex and population group, to find groups they serve worse."""
+    return measure_groups(scores(spark, base), census(spark, base), SENSITIVE_COLUMNS)

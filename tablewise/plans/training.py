@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.operators import sampling, training, transforms
+from tablewise.operators import metrics, sampling, training, transforms
 from tablewise.operators.training import Settings
 from tablewise.plans import features
 from tablewise.plans.census import census
@@ -208,7 +208,8 @@ def multitask_attention_run(spark: SparkSession, base: str) -> DataFrame:
 def _train_from_catalog(spark: SparkSession, base: str, epochs: int, on_epoch=None):
     """A classifier whose features and target the census catalog names.
 
-    Returns the trained network, its encoder, the target's name and the folder it is saved in.
+    Returns the trained network, its encoder, the target's name, the folder it is saved in and
+    the encoded test rows.
     ``on_epoch(epoch, trained, test_rows)`` runs after every epoch.
     """
     from tablewise.plans.catalog import census_catalog_rows
@@ -236,7 +237,7 @@ def _train_from_catalog(spark: SparkSession, base: str, epochs: int, on_epoch=No
     )
     path = workspace(spark, "catalog_driven_training") + "/model"
     training.save_model(spark, trained, enc.encoder, path)
-    return trained, enc.encoder, target, path
+    return trained, enc.encoder, target, path, test
 
 
 def catalog_driven_training(spark: SparkSession, base: str, epochs: int = 3) -> DataFrame:
@@ -248,7 +249,7 @@ def catalog_driven_training(spark: SparkSession, base: str, epochs: int = 3) ->
         (_, n, hits), = training.evaluate_losses(test_rows, snap.arch, snap.params, list(snap.arch.tasks)).values()
         accuracies.append((epoch, hits / n if n else None))
 
-    _, encoder, target, _ = _train_from_catalog(spark, base, epochs, per_epoch)
+    _, encoder, target, *_ = _train_from_catalog(spark, base, epochs, per_epoch)
     n_features = len(encoder.numerics) + len(encoder.categoricals)
     return spark.createDataFrame([(*x, n_features, target) for x in accuracies], "epoch int, test_accuracy double, n_features int, target string")
 
@@ -265,6 +266,24 @@ def classified_rows(df: DataFrame, trained: training.Trained, encoder: training.
 
 def score_saved_model(spark: SparkSession, base: str) -> DataFrame:
     """Train the catalog-driven classifier, load it from its files alone, and score every current census record."""
-    _, _, target, path = _train_from_catalog(spark, base, epochs=3)
+    _, _, target, path, _ = _train_from_catalog(spark, base, epochs=3)
     trained, encoder = training.load_model(spark, path)
     return classified_rows(census(spark, base), trained, encoder, target)
+
+
+def feature_importance(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Which census columns the income classifier relies on: the test accuracy lost when one is shuffled."""
+    from tablewise.plans.catalog import census_catalog_rows
+
+    trained, encoder, _, _, test = _train_from_catalog(spark, base, epochs=3)
+    names = [c for c, *_ in encoder.numerics] + encoder.categoricals
+    scored = metrics.predict(training.predictions(training.with_shuffled_inputs(test, encoder, seed), trained))
+    rates = scored.where("label is not null").groupBy("part").agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).collect()
+    accuracy = {part: rate for part, rate in rates}
+    meaning = {r["column_name"]: r["business_meaning"] for r in census_catalog_rows(spark, base)}
+    lost = {c: accuracy[""] - accuracy[c] for c in names} if accuracy else {}
+    ranked = sorted(lost, key=lambda c: (-lost[c], c))
+    return spark.createDataFrame(
+        [(c, accuracy[""], accuracy[c], lost[c], rank, meaning[c]) for rank, c in enumerate(ranked, 1)],
+        "column_name string, baseline_accuracy double, shuffled_accuracy double, importance double, rank int, business_meaning string",
+    )
