@@ -4,7 +4,8 @@ Every byte covered by a string of 100 bytes that also starts earlier in the corp
 strings are dealt out by content: each belongs to the sub-string of 32 bytes within it that has
 the smallest hash (its anchor), and neighbours with the same anchor travel together as one
 piece.  Pieces whose anchor occurs once are unique.  Pieces that are equal as a whole need no
-further look.  The others are compared in small batches: a suffix array gives their
+further look.  Of the others, neighbouring strings have a core in common, and only those whose
+core occurs again go on.  They are compared in small batches: a suffix array gives their
 Burrows-Wheeler transform, and breadth-first backward extension finds the places where
 neighbouring suffixes have a common prefix of 0, 1, 2 ... bytes, up to the length sought.
 What is left begins with a repeated string.
@@ -28,9 +29,11 @@ from tablewise.session import workspace
 REPEAT_BYTES = 100
 ANCHOR_BYTES = 32
 # Bytes of pieces that are put into one suffix array.
-BATCH_BYTES = 150_000
+BATCH_BYTES = 30_000
 # An anchor with more different pieces than this is compared by digests, spread over all tasks.
 CROWDED = 1000
+# Neighbouring strings that are looked up by one core: within a task, and across tasks.
+NEAR_STRINGS, FAR_STRINGS = 4, 17
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -65,24 +68,29 @@ def find_pieces(data: np.ndarray, at: np.ndarray, length: int = REPEAT_BYTES) ->
 
 
 def repeats_previous(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """A suffix array, and whether each suffix shares its first ``length`` symbols with the one before.
+    """Suffixes in order of ``length`` symbols, and whether each shares all of them with the one before.
 
-    Symbols above 255 must occur once; they keep texts apart.
+    Symbols are bytes plus one.  A 0 ends each text, the last one too; for suffixes with a 0 among
+    their first ``length`` symbols the second result is undefined.
     """
-    n = len(symbols)
-    rank, size = np.unique(symbols, return_inverse=True)[1].astype(np.int64), 1
-    suffixes = np.argsort(rank, kind="stable")
-    while rank[suffixes[-1]] < n - 1:
-        key = rank * (n + 1)
-        key[:-size] += rank[size:] + 1
-        suffixes = np.argsort(key, kind="stable")
+    n, size = len(symbols), 7
+    padded = np.concatenate([symbols, np.zeros(size, np.int64)]).astype(np.int64)
+    key = np.zeros(n, np.int64)
+    for k in range(size):
+        key = key << 9 | padded[k : n + k]
+    rank = np.empty(n, np.int64)
+    while True:
+        suffixes = np.argsort(key)
         ordered = key[suffixes]
         rank[suffixes] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
+        if size >= length or rank[suffixes[-1]] == n - 1:
+            break
+        key = rank * (n + 1)
+        key[:-size] += rank[size:] + 1
         size *= 2
-    transform = symbols[suffixes - 1]
-    transform[suffixes == 0] = 256
-    known = np.unique(transform[transform < 256])
-    begin = np.searchsorted(symbols[suffixes], known)
+    head, transform = symbols[suffixes], symbols[suffixes - 1]
+    known = np.unique(transform[transform > 0])
+    begin = np.searchsorted(head, known)
     # For each place and byte: the suffix that the byte's next occurrence in the transform leads to.
     leads = np.full((n + 1, len(known)), n, np.int32)
     for k, byte in enumerate(known):
@@ -92,7 +100,6 @@ def repeats_previous(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.n
         leads[:, k] = np.repeat(target, np.diff(np.concatenate([[-1], places, [n]])))
     shared = np.ones(n + 1, bool)
     shared[[0, n]] = False
-    head = symbols[suffixes]
     edges = np.flatnonzero(head[1:] != head[:-1]) + 1
     for _ in range(length):
         shared[edges] = False
@@ -136,11 +143,13 @@ def later_strings(ids: np.ndarray, starts: np.ndarray, pieces: list[bytes], leng
     """Runs of strings of ``length`` bytes in the pieces that are also earlier in another: id, begin and end."""
     sizes = np.array([len(x) + 1 for x in pieces])
     at = np.concatenate([[0], np.cumsum(sizes)])
-    symbols = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int32)
-    symbols[at[1:] - 1] = 256 + np.arange(len(pieces))
+    symbols = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int16) + 1
+    symbols[at[1:] - 1] = 0
     suffixes, repeated = repeats_previous(symbols, length)
-    piece = np.searchsorted(at, suffixes, "right") - 1
     group = np.cumsum(~repeated)
+    piece = np.repeat(np.arange(len(pieces)), sizes)[suffixes]
+    whole = suffixes + length < at[piece + 1]
+    suffixes, group, piece = suffixes[whole], group[whole], piece[whole]
     place = starts[piece] + suffixes - at[piece]
     order = np.lexsort((place, ids[piece], group))
     later = np.zeros(len(symbols) + 1, np.int8)
@@ -151,24 +160,32 @@ def later_strings(ids: np.ndarray, starts: np.ndarray, pieces: list[bytes], leng
     return ids[own], starts[own] + begin - at[own], starts[own] + end - 1 - at[own] + length
 
 
-def sides(length: int) -> int:
-    """Bytes that two equal strings share before their anchor, or else after it, at least."""
-    return (length - min(ANCHOR_BYTES, length) + 1) // 2
+def cores(place: int, size: int, length: int, width: int) -> Iterator[tuple[int, int, int, int]]:
+    """The strings of a piece, ``width`` neighbours at a time: begin and end of their core, first and last start.
+
+    The core is what the strings have in common.  It lies at a fixed distance from the anchor at
+    ``place``, so equal strings of two pieces have equal cores.
+    """
+    anchor_bytes = min(ANCHOR_BYTES, length)
+    room = length - anchor_bytes
+    for before in range(0, room + 1, width):
+        first, last = max(place - min(before + width - 1, room), 0), min(place - before, size - length)
+        if first <= last:
+            yield place - before, place + anchor_bytes + max(room - before - width + 1, 0), first, last
 
 
 def _expand(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Compare pieces that arrive sorted by anchor, in batches that hold all pieces of their anchors."""
-    side, anchor_bytes = sides(length), min(ANCHOR_BYTES, length)
 
     def compared(rows: list[tuple]) -> pa.RecordBatch:
-        # Pieces that share neither side of their anchor with another one have no string in common with it.
-        before = [(anchor, piece[place - side : place]) if place >= side else None for anchor, _, _, place, piece in rows]
-        after = [(anchor, piece[place + anchor_bytes : place + anchor_bytes + side], 1) for anchor, _, _, place, piece in rows]
-        seen = Counter(before + after)
-        rows = [row for row, b, a in zip(rows, before, after) if b and seen[b] > 1 or seen[a] > 1]
+        parts = [[((anchor, begin - place, piece[begin:end]), first, last) for begin, end, first, last in cores(place, len(piece), length, NEAR_STRINGS)] for anchor, _, _, place, piece in rows]
+        seen = Counter(core for part in parts for core, *_ in part)
+        again = [[(first, last) for core, first, last in part if seen[core] > 1] for part in parts]
+        # Strings start further left the further their part is from the first.
+        rows = [(id_, start + part[-1][0], piece[part[-1][0] : part[0][1] + length]) for (_, id_, start, _, piece), part in zip(rows, again) if part]
         if not rows:
             return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 3, names=["id", "begin", "end"])
-        _, ids, starts, _, pieces = zip(*rows)
+        ids, starts, pieces = zip(*rows)
         found = later_strings(np.array(ids), np.array(starts), list(pieces), length)
         return pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["id", "begin", "end"])
 
@@ -184,6 +201,18 @@ def _expand(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         yield compared(rows)
 
 
+def _parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Pieces cut into parts of a few strings each, with a digest of the part's core."""
+    for batch in batches:
+        rows = []
+        for id_, start, place, piece in zip(*(batch[name].to_pylist() for name in ("id", "start", "place", "piece"))):
+            for begin, end, first, last in cores(place, len(piece), length, FAR_STRINGS):
+                core = hashlib.blake2b(piece[begin:end], digest_size=16, salt=(place - begin).to_bytes(8, "big")).digest()
+                rows.append((core, id_, start + first, piece[first : last + length]))
+        columns = list(zip(*rows)) or [[]] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.binary(), pa.int64(), pa.int64(), pa.binary()])], names=["core", "id", "start", "piece"])
+
+
 def _digests(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for id_, start, piece in zip(*(batch[name].to_pylist() for name in ("id", "start", "piece"))):
@@ -233,17 +262,9 @@ def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     wanted = first.join(kinds, "anchor").groupBy(F.col("first.id").alias("id")).agg(F.collect_list(wanted).alias("wanted"))
     cut = written(rows.join(wanted.hint("merge"), "id").mapInArrow(_cut, "anchor long, crowded boolean, id long, start long, place int, piece binary"), "cut")
     compared = cut.where("not crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(partial(_expand, length=length), "id long, begin long, end long")
-    side, anchor_bytes = sides(length), min(ANCHOR_BYTES, length)
-    near = cut.where("crowded").withColumns(
-        {
-            "before": F.when(F.col("place") >= side, F.xxhash64(F.substring("piece", F.col("place") - side + 1, F.lit(side)))),
-            "after": F.xxhash64(F.substring("piece", F.col("place") + anchor_bytes + 1, F.lit(side))),
-        }
-    )
-    for name in ("before", "after"):
-        shared = near.groupBy("anchor", name).agg(F.count("*").alias("n")).where(f"n > 1 and {name} is not null")
-        near = near.join(shared.withColumnRenamed("n", f"n_{name}"), ["anchor", name], "left")
-    strings = near.where("n_before is not null or n_after is not null").select("id", "start", "piece").mapInArrow(partial(_digests, length=length), "digest binary, id long, start long")
+    parts = cut.where("crowded").mapInArrow(partial(_parts, length=length), "core binary, id long, start long, piece binary")
+    shared = parts.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    strings = parts.join(shared, "core").select("id", "start", "piece").mapInArrow(partial(_digests, length=length), "digest binary, id long, start long")
     earliest = strings.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     crowded = strings.join(earliest, "digest").where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
     span = lambda begin, size: (F.col(begin).alias("begin"), (F.col(begin) + size).alias("end"))
