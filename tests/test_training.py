@@ -109,7 +109,7 @@ def test_single_task_runs_beat_the_majority_and_report_dropped_rows(spark, sf001
 
 
 def test_a_saved_model_scores_as_before_saving(spark, sf001):
-    trained, encoder, target, path = plans._train_from_catalog(spark, sf001, epochs=1)
+    trained, encoder, target, path, _ = plans._train_from_catalog(spark, sf001, epochs=1)
     rows = census(spark, sf001)
     before = plans.classified_rows(rows, trained, encoder, target).toPandas().set_index("row_id").sort_index()
     after = plans.classified_rows(rows, *training.load_model(spark, path), target).toPandas().set_index("row_id").sort_index()
