@@ -2,7 +2,9 @@
 
 ProbMinHash signatures estimate the probability Jaccard similarity of documents whose
 five-word shingles are weighted by how often they occur.  Bands of the signature bring
-candidates together, and every candidate link is verified on the whole texts.
+candidates together, and every candidate link is verified on the whole texts.  Neighbours in
+a sorted bucket are compared first; a bucket that still holds several groups after that is
+compared in full, in blocks, so that its size decides the number of tasks and not the result.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 16, 4
 NEIGHBOURS = 3
+# Rows of a bucket that are sorted together, and the size of a block of one that is compared in full.
+SORTED_ROWS = 1000
+BLOCK_ROWS, BLOCK_BYTES = 1000, 2_000_000
 # An estimate from 64 registers has a standard deviation of 0.05 at a similarity of 0.8.
 ESTIMATE_MARGIN = 0.2
 
@@ -125,6 +130,48 @@ def _verify(batches: Iterator[pa.RecordBatch], shingle_words: int, similarity: f
             yield batch.select(["a", "b"]).filter(pa.array(true, pa.bool_()))
 
 
+def joined_groups(texts: pa.Array, group: np.ndarray, shingle_words: int, similarity: float) -> np.ndarray:
+    """The group number of each text after every pair from different groups of ``group`` is compared.
+
+    Each text is held against all others at once by an upper bound of the similarity, which is
+    exact if the shingles they share have equal counts; what passes is computed in full.
+    """
+    text, shingle, count = weighted_shingles(texts, shingle_words)
+    group, n = group.copy(), len(group)
+    at = np.searchsorted(text, np.arange(n + 1))
+    _, place = np.unique(shingle, return_inverse=True)
+    total, holders = np.bincount(text, count, n), np.bincount(place)
+    waiting, own = np.ones(n, bool), np.zeros(len(holders))
+    # What shares most with the rest is likely to link most of it, and linked texts need no comparison.
+    for i in np.argsort(-np.bincount(text, holders[place], n) / np.diff(at), kind="stable"):
+        waiting[i] = False
+        wanted = waiting & (group != group[i])
+        if not wanted.any():
+            continue
+        mine, chosen = slice(at[i], at[i + 1]), wanted[text]
+        own[place[mine]] = count[mine]
+        other, theirs, ours = text[chosen], count[chosen], own[place[chosen]]
+        own[place[mine]] = 0
+        union = total[i] + np.bincount(other, np.maximum(theirs - ours, 0), n)
+        equal = np.bincount(other, np.where(theirs == ours, ours, 0), n) / union
+        unequal = np.bincount(other, np.where(theirs == ours, 0, np.minimum(ours / total[i], theirs / total[other])), n)
+        for j in np.flatnonzero(wanted & (equal + unequal >= similarity - 1e-9)):
+            theirs = slice(at[j], at[j + 1])
+            if group[j] != group[i] and probability_jaccard((shingle[mine], count[mine]), (shingle[theirs], count[theirs])) >= similarity:
+                group[group == group[j]] = group[i]
+    return group
+
+
+def _compare(cell: pa.Table, shingle_words: int, similarity: float) -> pa.Table:
+    """Link each text of a cell to the smallest id of its group there."""
+    ids = cell["id"].to_numpy()
+    _, group = np.unique(cell["group"].to_numpy(), return_inverse=True)
+    group = joined_groups(cell["text"].combine_chunks(), group, shingle_words, similarity)
+    least = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least, group, ids)
+    return pa.table({"a": ids, "b": least[group]})
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per input row: its id, ``class_id`` (the smallest id among its near copies) and ``kept``.
 
@@ -132,8 +179,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Jaccard similarity of at least ``similarity`` on shingles of ``shingle_words`` words.
     Equal texts count as one text from the start, so that thousands of copies cost as much
     as one.  In each band the documents are sorted by bucket and by the next bands, and each
-    is compared with the few before it: work grows with the number of documents, however
-    large a bucket is, and similar texts stand next to each other in one band or another.
+    is compared with the few before it.  That links most near copies at a cost that grows with
+    the number of documents.  In the buckets that still hold several groups, every pair from
+    different groups is compared.
 
     A null id gives a null class and is kept.  A text without words (null, empty, only
     signs) is alone in its class.  Rows that repeat an id are one document and share a class.
@@ -157,10 +205,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     later = lambda k: F.element_at("bands", (F.col("band") + k) % BANDS + 1)
     entries = texts.select("id", "bands", F.posexplode("bands").alias("band", "bucket")).select("id", "bucket", later(1).alias("next"), later(2).alias("after"))
-    crowded = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    crowded = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     order = ["bucket", "next", "after", "id"]
     entries = written(entries.join(crowded, "bucket"), "entries")
-    pairs = entries.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, "a long, b long").where("a <> b").distinct()
+    # All of a bucket goes to one task, or to several if it is large.
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / SORTED_ROWS))
+    pairs = entries.repartition("bucket", part).sortWithinPartitions(*order).select("bucket", "id").mapInArrow(_neighbours, "a long, b long").where("a <> b").distinct()
     sign = lambda x: texts.select(F.col("id").alias(x), F.col("signature").alias(f"signature_{x}"))
     equal = F.aggregate(F.zip_with("signature_a", "signature_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda x, y: x + y)
     likely = pairs.join(sign("a"), "a").join(sign("b"), "b").where(equal >= (similarity - ESTIMATE_MARGIN) * BANDS * BAND_ROWS).select("a", "b")
@@ -170,7 +220,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     suspects = written(rows.join(wanted.hint("merge"), "id").dropDuplicates(["id"]), "suspects")
     text = lambda x: suspects.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}"))
     links = likely.join(text("a"), "a").join(text("b"), "b").mapInArrow(partial(_verify, shingle_words=shingle_words, similarity=similarity), "a long, b long")
-    groups = connected_groups(links).withColumnRenamed("id", "text_id")
+    groups = written(connected_groups(links), "groups")
+    # Buckets with no more rows than neighbours are compared in full by now, and of those with the same rows one will do.
+    members = entries.where(F.col("n") > NEIGHBOURS + 1).join(groups, "id", "left").select("bucket", "id", F.coalesce("group_id", "id").alias("group"))
+    rows_of = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids"), F.min("group").alias("low"), F.max("group").alias("high"))
+    members = written(members.join(rows_of.where("low < high").groupBy("n", "ids").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket"), "members")
+    crowd = written(rows.join(members.select("id").distinct(), "id").dropDuplicates(["id"]), "crowd")
+    size = F.greatest(F.count("*") / BLOCK_ROWS, F.sum(F.octet_length("text")) / BLOCK_BYTES)
+    blocks = members.join(crowd, "id").groupBy("bucket").agg(F.ceil(size).cast("int").alias("blocks"))
+    # Every two blocks of a bucket are one cell.
+    cells = (
+        members.join(blocks, "bucket")
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where("block <> other or blocks = 1")
+        .select(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "id", "group")
+    )
+    joined = cells.join(crowd, "id").groupBy("cell").applyInArrow(lambda cell: _compare(cell, shingle_words, similarity), "a long, b long")
+    groups = connected_groups(groups.select(F.col("id").alias("a"), F.col("group_id").alias("b")).union(joined)).withColumnRenamed("id", "text_id")
     classes = written(
         texts.select("content", F.col("id").alias("text_id")).join(groups, "text_id", "left").select("content", F.coalesce("group_id", "text_id").alias("class_id")), "classes"
     )
