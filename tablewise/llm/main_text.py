@@ -46,6 +46,8 @@ _SIDE_WORDS = frozenset(
     "disqus footer header login menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted related replies reply "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# A class like has-sidebar says what else is on the page, not what the element is.
+_ABOUT_OTHERS = re.compile(r"\b(?:has|no|with|without|hide|show)[-_][\w-]+")
 
 
 class Block(NamedTuple):
@@ -54,40 +56,53 @@ class Block(NamedTuple):
     containers: tuple[str, ...]
 
 
-def _described(tag: str, attributes: str) -> tuple[str, bool]:
-    """The element's step in a path, with digits generalised, and whether it is beside the main text."""
-    step, side = tag, tag in _SIDE_TAGS
+def _described(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """The element's step in a path, with digits generalised, and whether it is beside the main text, for sure or by its names."""
+    step, side, named = tag, tag in _SIDE_TAGS, False
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
         if name in ("hidden", "aria-hidden"):
             side |= value != "false"
             continue
-        side |= tag not in ("html", "body") and not _SIDE_WORDS.isdisjoint(re.split("[^a-z]+", value))
+        named |= tag not in ("html", "body") and not _SIDE_WORDS.isdisjoint(re.split("[^a-z]+", _ABOUT_OTHERS.sub("", value)))
         if name == "class":
             step += "".join("." + x for x in sorted(set(re.sub(r"\d+", "#", value).split())))
-    return step, side
+    return step, side, named
 
 
-def read_blocks(page: str) -> list[Block]:
-    """The blocks of text of a page in order, without those of menus, notices and the like."""
+def read_blocks(page: str, main: frozenset[int] = frozenset()) -> list[Block]:
+    """The blocks of text of a page in order, without those of menus, notices and the like.
+
+    An element that is beside the main text only by its class, id or role stays if it holds
+    most of the text.  ``main`` has the places of such elements in the page once they are known.
+    """
     blocks: list[Block] = []
-    open_tags: list[tuple[str, str, bool]] = []
+    # Tag, path, whether it is beside the main text for sure, and the places of the elements around it that are so by name.
+    open_tags: list[tuple[str, str, bool, tuple[int, ...]]] = []
     parts: list[str] = []
-    links = in_link = at = 0
+    held: dict[int, int] = defaultdict(int)
+    links = in_link = at = total = 0
 
     def finish() -> None:
         nonlocal links
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, links, tuple(path for tag, path, _ in open_tags if tag in _CONTAINERS)))
+            blocks.append(Block(text, links, tuple(path for tag, path, *_ in open_tags if tag in _CONTAINERS)))
         parts.clear()
         links = 0
 
     def add(text: str) -> None:
-        nonlocal links
-        if text and not (open_tags and open_tags[-1][2]):
-            parts.append(text)
-            links += len(text) if in_link else 0
+        nonlocal links, total
+        if not text or open_tags and open_tags[-1][2]:
+            return
+        size = 0 if in_link else len(text.strip())
+        total += size
+        if open_tags and open_tags[-1][3]:
+            for place in open_tags[-1][3]:
+                held[place] += size
+            return
+        parts.append(text)
+        links += len(text) if in_link else 0
 
     for markup in _MARKUP.finditer(page):
         add(page[at : markup.start()])
@@ -113,13 +128,16 @@ def read_blocks(page: str) -> list[Block]:
                         del open_tags[i:]
                     elif open_tags[i][0] in _BLOCKS:
                         break
-            step, side = _described(tag, attributes)
-            _, path, beside = open_tags[-1] if open_tags else ("", "", False)
+            step, side, named = _described(tag, attributes)
+            _, path, beside, around = open_tags[-1] if open_tags else ("", "", False, ())
+            if named and at not in main:
+                around = (*around, at)
             if not attributes.rstrip().endswith("/") or tag in _BLOCKS:
-                open_tags.append((tag, f"{path}>{step}" if tag in _CONTAINERS else path, side or beside))
+                open_tags.append((tag, f"{path}>{step}" if tag in _CONTAINERS else path, side or beside, around))
     add(page[at:])
     finish()
-    return blocks
+    most = frozenset(place for place, size in held.items() if 2 * size > total)
+    return read_blocks(page, main | most) if most else blocks
 
 
 def score_containers(blocks: list[Block]) -> dict[str, float]:
