@@ -164,12 +164,26 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def main_text(page: str, paths: list[str]) -> str:
-    """The text within the first of ``paths`` that the page has, or else in its own best container."""
+    """The text within the first of ``paths`` that the page has, or else in its own best container.
+
+    An article may be split over containers side by side, so what stands next to the container
+    belongs to the text too, unless it is mostly links.  An article or main element is whole.
+    """
     blocks = read_blocks(page)
     there = {path for block in blocks for path in block.containers}
     scores = score_containers(blocks)
     path = next((p for p in paths if p in there), None) or min(scores, key=lambda p: (-scores[p], p), default=None)
-    return " ".join(block.text for block in blocks if path is None or path in block.containers)
+    if path is None:
+        return " ".join(block.text for block in blocks)
+    depth = next(block.containers.index(path) for block in blocks if path in block.containers)
+    parent = next(block.containers[:depth] for block in blocks if path in block.containers)
+    if not depth or path.rsplit(">", 1)[-1].split(".")[0] in ("article", "main"):
+        return " ".join(block.text for block in blocks if path in block.containers)
+    beside = [(block, block.containers[depth : depth + 1]) for block in blocks if block.containers[:depth] == parent]
+    plain: dict[tuple[str, ...], int] = defaultdict(int)
+    for block, part in beside:
+        plain[part] += len(block.text) - 2 * block.link_characters
+    return " ".join(block.text for block, part in beside if part == (path,) or plain[part] > 0)
 
 
 @F.arrow_udf(StringType())
