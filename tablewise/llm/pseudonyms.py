@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data in texts, in Spark SQL functions only.
 
-E-mail addresses, phone numbers, payment cards, network addresses, access tokens and dates
-are found by pattern and validated.  Each value is then permuted within its own format by a
+E-mail addresses, phone numbers, payment cards, bank accounts, network addresses, access tokens
+and dates are found by pattern and validated.  Each value is then permuted within its own format by a
 keyed Feistel network: a card number becomes another number with a right check digit, a date
 another date of its century.  Equal values get equal pseudonyms in every document, however
 they are punctuated, and different values never share one.
@@ -21,12 +21,28 @@ KEY_SETTING = "spark.tablewise.pseudonyms.key"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+_AREA_AND_NUMBER = r"[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+PHONE = rf"\+\d{{1,3}}{_AREA_AND_NUMBER}"
+_BEGIN, _END = r"(?<![\w+])(?<!\w[/-])(?<!\d[.,])", r"(?!\w|-\w|\.\d)"
+PHONE_00 = rf"{_BEGIN}00[1-9]\d{{0,2}}{_AREA_AND_NUMBER}{_END}"
+# Without a country: an area code in brackets that is no year, one after a 0, or three, three and four digits.
+NATIONAL_PHONE = (
+    rf"(?<!\w)\((?!(?:19|20)\d\d\))\d{{2,5}}\)[ .-]?\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,3}}{_END}"
+    rf"|{_BEGIN}(?!\d\d[./-]\d\d[./-]\d{{4}}(?!\d))(?=(?:[ ./-]?\d){{9}})0[1-9]\d{{0,3}}[ ./-]?\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,4}}{_END}"
+    rf"|{_BEGIN}[2-9]\d\d[ .-]\d{{3}}[ .-]\d{{4}}{_END}"
+)
+# The countries of each length of an international bank account number.
+_ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+ACCOUNT = r"(?<!\w)(?:" + "|".join(rf"(?:{'|'.join(names.split())})\d\d(?:[ -]?[A-Z0-9]){{{n - 4}}}" for n, names in _ACCOUNT_LENGTHS.items()) + r")(?!\w)"
 DATE = r"(?<![\d./-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d([./])[01]\d\1(?:19|20)\d\d)(?![\d/-]|\.\d)"
 ADDRESS = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)"
 CARD = r"(?<![\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
-TOKEN = r"(?<!\w)(?=[a-f]*\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w)"
-ANY = "|".join([EMAIL, PHONE, DATE, ADDRESS, CARD, TOKEN])
+TOKEN = r"(?<!\w)(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w)"
+ANY = "|".join([EMAIL, PHONE, DATE, ACCOUNT, PHONE_00, NATIONAL_PHONE, ADDRESS, CARD, TOKEN])
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -114,6 +130,24 @@ def _card(value: Column, key: str) -> Column:
     return F.when(_luhn_sum(digits, 1) % 10 == 0, _filled(value, new)).otherwise(value)
 
 
+def _account_remainder(symbols: Column) -> Column:
+    """The remainder by 97 of the number that the symbols spell, where a is 10 and z is 35."""
+
+    def add(total: Column, symbol: Column) -> Column:
+        return F.when(symbol.between("0", "9"), total * 10 + F.ascii(symbol) - 48).otherwise(total * 100 + F.ascii(symbol) - 87) % 97
+
+    return F.aggregate(_characters(symbols), F.lit(0), add)
+
+
+def _account(value: Column, key: str) -> Column:
+    """Another account of the same country, with right check digits."""
+    symbols = _symbols(value)
+    country, own = F.substring(symbols, 1, 2), F.substring(symbols, F.lit(5), F.length(symbols))
+    check = lambda x: F.lpad((98 - _account_remainder(F.concat(x, country, F.lit("00")))).cast("string"), 2, "0")
+    new = _let(_permuted(own, key, "account"), lambda x: F.concat(country, check(x), x))
+    return F.when(_account_remainder(F.concat(own, F.substring(symbols, 1, 4))) == 1, _filled(value, new)).otherwise(value)
+
+
 def _date(value: Column, key: str) -> Column:
     first_day = lambda year: F.lit(f"{year}-01-01").cast("date")
     layouts = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "dd/MM/yyyy"}
@@ -142,13 +176,19 @@ def _pseudonym(value: Column, key: str) -> Column:
     name = F.substring(value, F.lit(1), at - 1)
     octets = F.transform(F.split(value, r"\."), lambda x: x.cast("int"))
     address = _feistel(octets, F.array(*[F.lit(256)] * 4), key, F.lit("address"))
-    phone = _symbols(value)
+    # 00 stands for +, so both ways to write a number have the same pseudonym.
+    phone = F.regexp_replace(_symbols(value), "^00", "")
+    abroad = F.concat(F.substring(phone, 1, 1), _permuted(F.substring(phone, F.lit(2), F.length(phone)), key, "phone"))
+    national = F.concat(F.substring(phone, 1, 2), _permuted(F.substring(phone, F.lit(3), F.length(phone)), key, "national phone"))
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (
         F.when(at > 0, F.concat(_filled(name, _permuted(_symbols(name), key, "e-mail")), F.substring(value, at, F.length(value))))
-        .when(value.startswith("+"), _filled(value, F.concat(F.substring(phone, 1, 1), _permuted(F.substring(phone, F.lit(2), F.length(phone)), key, "phone"))))
+        .when(value.startswith("+"), _filled(value, abroad))
         .when(whole(rf"(?:{_OCTET}\.){{3}}{_OCTET}"), F.array_join(F.transform(address, lambda x: x.cast("string")), "."))
         .when(whole(r"\d{4}-\d\d-\d\d|\d\d([./])\d\d\1\d{4}"), _date(value, key))
+        .when(whole(ACCOUNT), _account(value, key))
+        .when(whole(PHONE_00), _filled(value, F.concat(F.lit("00"), abroad)))
+        .when(whole(NATIONAL_PHONE), _filled(value, national))
         .when(whole(r"[0-9 -]+"), _card(value, key))
         .otherwise(_filled(value, _permuted(_symbols(value), key, "token", letters=6)))
     )
@@ -158,7 +198,7 @@ def pseudonymise(text: Column, key: str) -> Column:
     """``text`` with every validated value replaced by its pseudonym under ``key``.
 
     Null stays null, and a text without such values stays as it is.  Numbers that look like
-    cards but have a wrong check digit, and impossible dates, are left alone.  A text keeps its
+    cards or accounts but have wrong check digits, and impossible dates, are left alone.  A text keeps its
     number of characters, except that the numbers of a network address may change length.
     """
     between = F.split(text, ANY, -1)
