@@ -55,7 +55,7 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 def index_items(ids: list[int], texts: list[str | None], shingle_words: int = SHINGLE_WORDS) -> ItemIndex:
     hashes, at = shingle_hashes(*word_hashes(*text_bytes(pa.array(texts, pa.string()))), shingle_words)
     sets = [np.unique(hashes[a:b]) for a, b in zip(at, at[1:])]
-    size_of = np.array([1 << max(3, int(len(s) - 1).bit_length()) if len(s) else 0 for s in sets])
+    size_of = np.array([1 << int(len(s) - 1).bit_length() if len(s) else 0 for s in sets])
     partitions = []
     for size in np.unique(size_of[size_of > 0]):
         own = np.flatnonzero(size_of == size)
