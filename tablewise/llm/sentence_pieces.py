@@ -59,6 +59,8 @@ class PieceTransducer:
         for value, i in self.byte.items():
             self.surface[i] = bytes([value])
         self.longest = max(map(len, self.score), default=1)
+        # What a character without a piece adds to a path of a unigram model.
+        self.unknown_weight = 10 - min(self.score.values(), default=0)
         # The lengths, in descending order, of the pieces that begin the same three characters.
         sizes: dict[str, set[int]] = {}
         for piece in self.score:
