@@ -82,14 +82,15 @@ def folded(data: np.ndarray, latin: bool = True) -> np.ndarray:
     return low
 
 
-def word_hashes(data: np.ndarray, at: np.ndarray, word_byte: np.ndarray = _WORD_BYTE, fold_latin: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, at: np.ndarray, word_byte: np.ndarray = _WORD_BYTE, fold_latin: bool = True, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and the number of the first word of each text.
 
-    Words ``first[i]`` to ``first[i + 1]`` belong to text i; no word crosses texts.
+    Words ``first[i]`` to ``first[i + 1]`` belong to text i; no word crosses texts.  Without
+    ``fold``, upper and lower case differ.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
-    low = folded(data, fold_latin)
+    low = folded(data, fold_latin) if fold else data
     inside = word_byte[data]
     before = np.empty_like(inside)
     before[0], before[1:] = False, inside[:-1]
