@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tablewise.llm import decontamination, language, licenses, main_text, near_duplicates, near_vectors, pseudonyms, repeats, sentence_pieces, token_counts
+from tablewise.llm import decontamination, fill_in_middle, language, licenses, main_text, near_duplicates, near_vectors, passages, pseudonyms, repeats, sentence_pieces, token_counts
 
 TOKENS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -39,6 +39,8 @@ OPERATORS = {
     "near duplicates": near_duplicates.near_duplicates,
     "languages": lambda docs: language.identify_languages(docs, language.learn_languages(docs)),
     "licenses": licenses.find_licenses,
+    "fill in middle": fill_in_middle.fill_in_middle,
+    "passages": passages.remove_passages,
 }
 
 
