@@ -116,7 +116,7 @@ def exchange(rows: DataFrame, find: Callable[[pa.Array], Pieces], crowded: int)
 
 def covered(size: int, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``size`` symbols lie in a span; spans may overlap and reach beyond the end."""
-    edges = np.zeros(size + 1, np.int64)
+    edges = np.zeros(size + 1, np.int32)
     np.add.at(edges, np.minimum(begins, size), 1)
     np.add.at(edges, np.minimum(ends, size), -1)
-    return np.cumsum(edges[:-1]) > 0
+    return np.cumsum(edges[:-1], dtype=np.int32) > 0

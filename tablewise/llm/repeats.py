@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.words import _BYTE_VALUE, _power_table, mix, slices, text_bytes
+from tablewise.llm.pieces import Pieces, covered, exchange, find_pieces, seen_before
+from tablewise.llm.words import _BYTE_VALUE, slices, text_bytes
 from tablewise.session import workspace
 
 REPEAT_BYTES = 100
@@ -36,35 +37,10 @@ CROWDED = 1000
 NEAR_STRINGS, FAR_STRINGS = 4, 17
 
 
-def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
-    size = 1
-    while size * 2 <= width:
-        values, size = np.minimum(values[:-size], values[size:]), size * 2
-    return np.minimum(values[: len(values) - (width - size)], values[width - size :]) if width > size else values
-
-
-def find_pieces(data: np.ndarray, at: np.ndarray, length: int = REPEAT_BYTES) -> tuple[np.ndarray, ...]:
-    """Pieces of the texts in ``data``: anchor hash, content hash, first byte, size, and the anchor's place in the piece.
-
-    A piece holds all strings of ``length`` bytes in a row that share an anchor; none crosses texts.
-    """
-    anchor_bytes = min(ANCHOR_BYTES, length)
-    if len(data) < length:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
-    power, inverse = _power_table(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * power[:-1], out=total[1:])
-    anchors = mix((total[anchor_bytes:] - total[:-anchor_bytes]) * inverse[: len(data) - anchor_bytes + 1])
-    order = anchors & np.uint64(0xFFFFFFFF00000000) | np.arange(len(anchors), dtype=np.uint64)
-    anchor = (_sliding_least(order, length - anchor_bytes + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    text = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    strings = np.flatnonzero(text[: len(anchor)] == text[length - 1 :])
-    if not len(strings):
-        return find_pieces(data[:0], at[:1], length)
-    first = np.flatnonzero(np.diff(anchor[strings], prepend=-1) | (np.diff(text[strings], prepend=-1) > 0))
-    start, last = strings[first], strings[np.append(first[1:] - 1, len(strings) - 1)]
-    content = mix((total[last + length] - total[start]) * inverse[start] + (last - start).astype(np.uint64))
-    return anchors[anchor[start]], content, start, last + length - start, anchor[start] - start
+def byte_pieces(texts: pa.Array, length: int = REPEAT_BYTES) -> Pieces:
+    """The texts as pieces of strings of ``length`` bytes."""
+    data, at = text_bytes(texts)
+    return find_pieces(_BYTE_VALUE[data], at, length, min(ANCHOR_BYTES, length))
 
 
 def repeats_previous(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,23 +86,6 @@ def repeats_previous(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.n
     return suffixes, shared[:n]
 
 
-def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in slices(whole, "text"):
-            anchor, *_ = find_pieces(*text_bytes(batch["text"]), length)
-            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64))], names=["anchor"])
-
-
-def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in slices(whole, "text"):
-            data, at = text_bytes(batch["text"])
-            anchor, content, start, size, place = find_pieces(data, at, length)
-            text = np.searchsorted(at, start, "right") - 1
-            columns = [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), batch["id"].take(pa.array(text)), pa.array(start - at[text]), pa.array(size.astype(np.int32)), pa.array(place.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "content", "id", "start", "size", "place"])
-
-
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the wanted pieces of each text."""
     for whole in batches:
@@ -221,29 +180,28 @@ def _digests(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays(columns, names=["digest", "id", "start"])
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for id_, text, spans in zip(batch["id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), batch["spans"].to_pylist()):
-            text, kept, end, n_spans, removed = text or b"", [], 0, 0, 0
-            reach = None
-            for span in spans or []:
-                if reach is None or span["begin"] > reach:
-                    kept.append(text[end : span["begin"]])
-                    n_spans += 1
-                    end = reach = span["begin"]
-                if span["end"] > reach:
-                    removed += span["end"] - reach
-                    end = reach = span["end"]
-            kept.append(text[end:])
-            rest = b"".join(kept)
-            rows.append((id_, len(text), removed, n_spans, hashlib.sha256(rest).hexdigest(), rest))
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)] if rows else [pa.array([], t) for t in kinds], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+def _remove(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+    for whole in batches:
+        for batch in slices(whole, "text"):
+            (data, at), own = text_bytes(batch["text"]), byte_pieces(batch["text"], length)
+            own = own.only(seen_before(own))
+            first, rows = np.searchsorted(own.text, np.arange(len(batch) + 1)), []
+            for k, (id_, spans) in enumerate(zip(batch["id"].to_pylist(), batch["spans"])):
+                text, mine = data[at[k] : at[k + 1]], slice(first[k], first[k + 1])
+                begins, ends = [own.start[mine]], [own.start[mine] + own.size[mine]]
+                if spans.is_valid:
+                    begins.append(spans.values.field("begin").to_numpy())
+                    ends.append(spans.values.field("end").to_numpy())
+                gone = covered(len(text) if id_ is not None else 0, np.concatenate(begins), np.concatenate(ends))
+                runs = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
+                rest = (text[~gone] if runs else text).tobytes()
+                rows.append((id_, len(text), len(text) - len(rest), runs, hashlib.sha256(rest).hexdigest(), rest))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
 def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
-    """(id, begin, end): byte ranges of the texts that strings of ``length`` bytes seen earlier cover; they may overlap."""
+    """(id, begin, end): byte ranges of the texts that strings of ``length`` bytes seen in earlier texts cover; they may overlap."""
     spark, folder = docs.sparkSession, workspace(docs.sparkSession, "repeats")
 
     def written(df: DataFrame, name: str) -> DataFrame:
@@ -251,15 +209,7 @@ def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     rows = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
-    anchors = rows.select("text").mapInArrow(partial(_anchors, length=length), "anchor long")
-    repeated = written(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
-    pieces = rows.mapInArrow(partial(_pieces, length=length), "anchor long, content long, id long, start long, size int, place int")
-    pieces = written(pieces.join(repeated.hint("merge"), "anchor"), "pieces")
-    first = written(pieces.groupBy("anchor", "content").agg(F.min(F.struct("id", "start", "size", "place")).alias("first")), "first")
-    again = pieces.join(first, ["anchor", "content"]).where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
-    kinds = first.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    wanted = F.struct("anchor", (F.col("kinds") > CROWDED).alias("crowded"), F.col("first.start").alias("start"), F.col("first.size").alias("size"), F.col("first.place").alias("place"))
-    wanted = first.join(kinds, "anchor").groupBy(F.col("first.id").alias("id")).agg(F.collect_list(wanted).alias("wanted"))
+    again, wanted = exchange(rows, partial(byte_pieces, length=length), CROWDED)
     cut = written(rows.join(wanted.hint("merge"), "id").mapInArrow(_cut, "anchor long, crowded boolean, id long, start long, place int, piece binary"), "cut")
     compared = cut.where("not crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(partial(_expand, length=length), "id long, begin long, end long")
     parts = cut.where("crowded").mapInArrow(partial(_parts, length=length), "core binary, id long, start long, piece binary")
@@ -267,8 +217,7 @@ def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     strings = parts.join(shared, "core").select("id", "start", "piece").mapInArrow(partial(_digests, length=length), "digest binary, id long, start long")
     earliest = strings.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     crowded = strings.join(earliest, "digest").where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
-    span = lambda begin, size: (F.col(begin).alias("begin"), (F.col(begin) + size).alias("end"))
-    return written(again.select("id", *span("start", F.col("size"))).union(compared).union(crowded.select("id", *span("start", F.lit(length)))), "spans")
+    return written(again.union(compared).union(crowded.select("id", "start", F.col("start") + length)), "spans")
 
 
 def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
@@ -278,13 +227,13 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     the runs they form, ``kept`` the remaining bytes and ``kept_sha256`` their digest.  A string
     counts as seen earlier in a document with a smaller id, or further left in the same one,
     whether it is removed there or not.  A null text is an empty one.  A row without an id stays
-    whole.  Rows that repeat an id must have equal texts and are treated alike; other columns are
-    ignored.
+    whole.  Rows that repeat an id are one document: what is repeated in one of them goes from the
+    same places of all.  Other columns are ignored.
     """
-    spans = find_repeats(docs, length).groupBy("id").agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("spans"))
+    spans = find_repeats(docs, length).groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     return rows.join(spans.hint("merge"), "id", "left").mapInArrow(
-        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+        partial(_remove, length=length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
 
 
