@@ -2,9 +2,11 @@
 
 ProbMinHash signatures estimate the probability Jaccard similarity of documents whose
 five-word shingles are weighted by how often they occur.  Bands of the signature bring
-candidates together, and every candidate link is verified on the whole texts.  Neighbours in
-a sorted bucket are compared first; a bucket that still holds several groups after that is
-compared in full, in blocks, so that its size decides the number of tasks and not the result.
+candidates together, and every candidate link is verified on the whole texts.  The bands come in
+waves.  In each, neighbours in a sorted bucket are compared, and documents that are proven to belong
+together enter the next wave as one row per bucket, so a large group of near copies costs about one
+comparison per document.  A bucket that still holds several groups after that is compared in full,
+in blocks, so that its size decides the number of tasks and not the result.
 """
 
 from __future__ import annotations
@@ -19,12 +21,13 @@ from pyspark.sql import functions as F
 
 from tablewise.llm.groups import connected_groups
 from tablewise.llm.words import mix, shingle_hashes, slices, text_bytes, word_hashes
-from tablewise.session import workspace
+from tablewise.session import cut_lineage, workspace
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 16, 4
-NEIGHBOURS = 3
+# The bands of each wave, and how many rows before it in its bucket a document is compared with.
+WAVES = ((0, 1, 1), (1, 3, 1), (3, BANDS, 3))
 # Rows of a bucket that are sorted together, and the size of a block of one that is compared in full.
 SORTED_ROWS = 1000
 BLOCK_ROWS, BLOCK_BYTES = 1000, 2_000_000
@@ -88,7 +91,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterat
             )
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _neighbours(batches: Iterator[pa.RecordBatch], neighbours: int) -> Iterator[pa.RecordBatch]:
     """Link each row to the rows just before it that are in the same bucket."""
     bucket, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
@@ -96,14 +99,14 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = np.concatenate([bucket, batch["bucket"].to_numpy()])
         ids = np.concatenate([ids, batch["id"].to_numpy()])
         a, b = [], []
-        for back in range(1, NEIGHBOURS + 1):
+        for back in range(1, neighbours + 1):
             at = np.arange(max(n, back), len(bucket))
             at = at[bucket[at] == bucket[at - back]]
             a.append(ids[at])
             b.append(ids[at - back])
         a, b = np.concatenate(a), np.concatenate(b)
         yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
-        bucket, ids = bucket[-NEIGHBOURS:], ids[-NEIGHBOURS:]
+        bucket, ids = bucket[-neighbours:], ids[-neighbours:]
 
 
 def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -142,8 +145,9 @@ def joined_groups(texts: pa.Array, group: np.ndarray, shingle_words: int, simila
     _, place = np.unique(shingle, return_inverse=True)
     total, holders = np.bincount(text, count, n), np.bincount(place)
     waiting, own = np.ones(n, bool), np.zeros(len(holders))
-    # What shares most with the rest is likely to link most of it, and linked texts need no comparison.
-    for i in np.argsort(-np.bincount(text, holders[place], n) / np.diff(at), kind="stable"):
+    # The largest group comes last, when nothing is left to compare it with.  Before that, what shares
+    # most with the rest is likely to link most of it, and linked texts need no comparison.
+    for i in np.lexsort((-np.bincount(text, holders[place], n) / np.diff(at), np.bincount(group)[group])):
         waiting[i] = False
         wanted = waiting & (group != group[i])
         if not wanted.any():
@@ -163,13 +167,22 @@ def joined_groups(texts: pa.Array, group: np.ndarray, shingle_words: int, simila
 
 
 def _compare(cell: pa.Table, shingle_words: int, similarity: float) -> pa.Table:
-    """Link each text of a cell to the smallest id of its group there."""
-    ids = cell["id"].to_numpy()
-    _, group = np.unique(cell["group"].to_numpy(), return_inverse=True)
-    group = joined_groups(cell["text"].combine_chunks(), group, shingle_words, similarity)
-    least = np.full(len(ids), np.iinfo(np.int64).max)
-    np.minimum.at(least, group, ids)
-    return pa.table({"a": ids, "b": least[group]})
+    """Link the groups of a cell that belong together, each to the smallest of them."""
+    known, group = np.unique(cell["group"].to_numpy(), return_inverse=True)
+    joined = joined_groups(cell["text"].combine_chunks(), group, shingle_words, similarity)
+    least = np.arange(len(known))
+    np.minimum.at(least, joined, group)
+    into = np.arange(len(known))
+    into[group] = least[joined]
+    moved = into != np.arange(len(known))
+    return pa.table({"a": known[moved], "b": known[into[moved]]})
+
+
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (id, group_id) after ``links`` (a, b) between groups, or between documents that had none."""
+    roots = cut_lineage(connected_groups(links))
+    moved = roots.select(F.col("id").alias("group_id"), F.col("group_id").alias("into"))
+    return groups.join(moved, "group_id", "left").select("id", F.coalesce("into", "group_id").alias("group_id")).union(roots.join(groups.select("id"), "id", "left_anti"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -178,10 +191,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Documents belong together when a chain of links joins them; a link is a probability
     Jaccard similarity of at least ``similarity`` on shingles of ``shingle_words`` words.
     Equal texts count as one text from the start, so that thousands of copies cost as much
-    as one.  In each band the documents are sorted by bucket and by the next bands, and each
-    is compared with the few before it.  That links most near copies at a cost that grows with
-    the number of documents.  In the buckets that still hold several groups, every pair from
-    different groups is compared.
+    as one.
 
     A null id gives a null class and is kept.  A text without words (null, empty, only
     signs) is alone in its class.  Rows that repeat an id are one document and share a class.
@@ -204,40 +214,49 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         signed.where("has_words and id is not null").groupBy("content").agg(F.min(F.struct("id", "signature", "bands")).alias("t")).select("content", "t.*"), "texts"
     )
     later = lambda k: F.element_at("bands", (F.col("band") + k) % BANDS + 1)
-    entries = texts.select("id", "bands", F.posexplode("bands").alias("band", "bucket")).select("id", "bucket", later(1).alias("next"), later(2).alias("after"))
-    crowded = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    order = ["bucket", "next", "after", "id"]
-    entries = written(entries.join(crowded, "bucket"), "entries")
-    # All of a bucket goes to one task, or to several if it is large.
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / SORTED_ROWS))
-    pairs = entries.repartition("bucket", part).sortWithinPartitions(*order).select("bucket", "id").mapInArrow(_neighbours, "a long, b long").where("a <> b").distinct()
+    entries = texts.select("id", "bands", F.posexplode("bands").alias("band", "bucket")).select("id", "band", "bucket", later(1).alias("next"), later(2).alias("after"))
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    entries = written(entries.join(shared, "bucket"), "entries")
+    # The suspects grow with the corpus, so the texts are shuffled to them at every size.
+    held = written(rows.join(entries.select("id").distinct().hint("merge"), "id").dropDuplicates(["id"]), "held")
     sign = lambda x: texts.select(F.col("id").alias(x), F.col("signature").alias(f"signature_{x}"))
+    text = lambda x: held.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")).hint("merge")
     equal = F.aggregate(F.zip_with("signature_a", "signature_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda x, y: x + y)
-    likely = pairs.join(sign("a"), "a").join(sign("b"), "b").where(equal >= (similarity - ESTIMATE_MARGIN) * BANDS * BAND_ROWS).select("a", "b")
-    likely = written(likely, "likely")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    # The suspects grow with the corpus, so the texts are shuffled to them at every size.
-    suspects = written(rows.join(wanted.hint("merge"), "id").dropDuplicates(["id"]), "suspects")
-    text = lambda x: suspects.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}"))
-    links = likely.join(text("a"), "a").join(text("b"), "b").mapInArrow(partial(_verify, shingle_words=shingle_words, similarity=similarity), "a long, b long")
-    groups = written(connected_groups(links), "groups")
-    # Buckets with no more rows than neighbours are compared in full by now, and of those with the same rows one will do.
-    members = entries.where(F.col("n") > NEIGHBOURS + 1).join(groups, "id", "left").select("bucket", "id", F.coalesce("group_id", "id").alias("group"))
-    rows_of = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids"), F.min("group").alias("low"), F.max("group").alias("high"))
-    members = written(members.join(rows_of.where("low < high").groupBy("n", "ids").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket"), "members")
-    crowd = written(rows.join(members.select("id").distinct(), "id").dropDuplicates(["id"]), "crowd")
-    size = F.greatest(F.count("*") / BLOCK_ROWS, F.sum(F.octet_length("text")) / BLOCK_BYTES)
-    blocks = members.join(crowd, "id").groupBy("bucket").agg(F.ceil(size).cast("int").alias("blocks"))
-    # Every two blocks of a bucket are one cell.
-    cells = (
-        members.join(blocks, "bucket")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .where("block <> other or blocks = 1")
-        .select(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "id", "group")
-    )
-    joined = cells.join(crowd, "id").groupBy("cell").applyInArrow(lambda cell: _compare(cell, shingle_words, similarity), "a long, b long")
-    groups = connected_groups(groups.select(F.col("id").alias("a"), F.col("group_id").alias("b")).union(joined)).withColumnRenamed("id", "text_id")
+
+    groups = spark.createDataFrame([], "id long, group_id long")
+    for wave, (first, end, neighbours) in enumerate(WAVES):
+        members = entries.where((F.col("band") >= first) & (F.col("band") < end)).join(groups, "id", "left")
+        members = members.groupBy("bucket", F.coalesce("group_id", "id").alias("group")).agg(F.min(F.struct("next", "after", "id")).alias("first")).select("bucket", "first.*")
+        members = members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
+        # All of a bucket goes to one task, or to several if it is large.
+        part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / SORTED_ROWS))
+        ordered = members.repartition("bucket", part).sortWithinPartitions("bucket", "next", "after", "id").select("bucket", "id")
+        pairs = ordered.mapInArrow(partial(_neighbours, neighbours=neighbours), "a long, b long").distinct()
+        likely = written(pairs.join(sign("a"), "a").join(sign("b"), "b").where(equal >= (similarity - ESTIMATE_MARGIN) * BANDS * BAND_ROWS).select("a", "b"), f"likely-{wave}")
+        links = likely.join(text("a"), "a").join(text("b"), "b").mapInArrow(partial(_verify, shingle_words=shingle_words, similarity=similarity), "a long, b long")
+        own = lambda x: groups.select(F.col("id").alias(x), F.col("group_id").alias(f"group_{x}"))
+        links = links.join(own("a"), "a", "left").join(own("b"), "b", "left").select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b"))
+        groups = written(merged(groups, links), f"groups-{wave}")
+
+    # Two rows have been compared by now.
+    members = entries.where("n > 2").join(groups, "id", "left").select("bucket", "id", F.coalesce("group_id", "id").alias("group"))
+    sizes = members.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids"))
+    mixed = sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("ids").alias("ids"), F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    # Of buckets with the same rows one will do.
+    mixed = mixed.groupBy("n", "ids").agg(F.min(F.struct("bucket", "main")).alias("b")).select("b.*")
+    members = written(members.join(mixed, "bucket").select("bucket", "id", "group", (F.col("group") == F.col("main")).alias("main")), "members")
+    crowd = members.join(held.hint("merge"), "id")
+    size = lambda main: F.greatest(F.lit(1), F.ceil(F.greatest(F.count_if(main) / BLOCK_ROWS, F.sum(F.when(main, F.octet_length("text"))) / BLOCK_BYTES))).cast("int")
+    blocks = crowd.groupBy("bucket").agg(size(F.col("main")).alias("mains"), size(~F.col("main")).alias("others"))
+    # The largest group of a bucket and the rest are cut into blocks.  Each block of the rest meets every other one, and no two of the largest group meet.
+    cell = lambda kind, x, y: F.struct(F.lit(kind).alias("kind"), x.cast("int").alias("x"), y.cast("int").alias("y"))
+    block = F.pmod(F.xxhash64("id"), F.when(F.col("main"), F.col("mains")).otherwise(F.col("others")))
+    up_to = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    rest = F.filter(F.transform(up_to("others"), lambda k: cell("rest", F.least(k, F.col("block")), F.greatest(k, F.col("block")))), lambda c: c["x"] != c["y"])
+    met = F.when(F.col("main"), F.transform(up_to("others"), lambda k: cell("main", F.col("block"), k))).otherwise(F.concat(F.transform(up_to("mains"), lambda k: cell("main", k, F.col("block"))), rest))
+    cells = members.join(blocks, "bucket").withColumn("block", block).select("id", "group", "bucket", F.explode(met).alias("cell")).select("id", "group", F.xxhash64("bucket", "cell").alias("cell"))
+    joined = cells.join(held.hint("merge"), "id").groupBy("cell").applyInArrow(lambda cell: _compare(cell, shingle_words, similarity), "a long, b long")
+    groups = merged(groups, joined).withColumnRenamed("id", "text_id")
     classes = written(
         texts.select("content", F.col("id").alias("text_id")).join(groups, "text_id", "left").select("content", F.coalesce("group_id", "text_id").alias("class_id")), "classes"
     )
