@@ -31,7 +31,9 @@ _MARKUP = re.compile(
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"'<]++|"[^"<]*+"|'[^'<]*+'|["'])*+)>""",
     re.I | re.S,
 )
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+# A name and its value, if any: quoted values are read as a whole, so that nothing in them is taken for a name.
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b")
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset(
     "address article aside blockquote body br dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html "
@@ -46,8 +48,12 @@ _SIDE_WORDS = frozenset(
     "disqus footer header login menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted related replies reply "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-# A class like has-sidebar says what else is on the page, not what the element is.
-_ABOUT_OTHERS = re.compile(r"\b(?:has|no|with|without|hide|show)[-_][\w-]+")
+# Words that go with these in the name of an element.  A name with any other word, like
+# comment-on-method or has-sidebar, says something about the text or about the rest of the page.
+_PART_WORDS = frozenset(
+    "area article author bar block body bottom box button buttons container content entry field global group head heading icons inner item items left "
+    "link links list main meta more new news outer page panel post posts right row section site text title top user wrap wrapper".split()
+)
 
 
 class Block(NamedTuple):
@@ -56,17 +62,22 @@ class Block(NamedTuple):
     containers: tuple[str, ...]
 
 
+def _is_side_name(name: str) -> bool:
+    words = set(re.split("[^a-z]+", name)) - {""}
+    return not _SIDE_WORDS.isdisjoint(words) and words <= _SIDE_WORDS | _PART_WORDS
+
+
 def _described(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """The element's step in a path, with digits generalised, and whether it is beside the main text, for sure or by its names."""
     step, side, named = tag, tag in _SIDE_TAGS, False
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
-        if name in ("hidden", "aria-hidden"):
-            side |= value != "false"
-            continue
-        named |= tag not in ("html", "body") and not _SIDE_WORDS.isdisjoint(re.split("[^a-z]+", _ABOUT_OTHERS.sub("", value)))
-        if name == "class":
-            step += "".join("." + x for x in sorted(set(re.sub(r"\d+", "#", value).split())))
+        if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and _INVISIBLE.search(value):
+            side = True
+        elif name in ("class", "id", "role"):
+            named |= tag not in ("html", "body") and any(map(_is_side_name, value.split()))
+            if name == "class":
+                step += "".join("." + x for x in sorted(set(re.sub(r"\d+", "#", value).split())))
     return step, side, named
 
 
