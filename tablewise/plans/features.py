@@ -42,7 +42,8 @@ INDEX_CATEGORIES_SQL = (
 def apply_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     """Every current row's category codes under the training vocabulary."""
     cur = census(spark, base)
-    vocab = training_vocabulary(cur)
+    # Written once, so that the join of each column reads it from files of known size.
+    vocab = cut_lineage(training_vocabulary(cur))
     return encoding.apply_vocabulary(cur, vocab, CENSUS_CATEGORICALS).select("row_id", "codes", "unseen_count")
 
 def census_with_targets(spark: SparkSession, base: str) -> DataFrame:
@@ -160,7 +161,7 @@ def standardize(spark: SparkSession, base: str) -> DataFrame:
 def assemble_features(spark: SparkSession, base: str) -> DataFrame:
     """Model-ready rows: numeric block, category codes and the nine targets."""
     cur = census(spark, base)
-    vocab = training_vocabulary(cur)
+    vocab = cut_lineage(training_vocabulary(cur))
     coded = encoding.apply_vocabulary(transforms.derive_targets(cur), vocab, CENSUS_CATEGORICALS)
     num = F.array(*[F.coalesce(F.col(c), F.lit(float("nan"))) for c in CENSUS_NUMERICS])
     return coded.select("row_id", "split", num.alias("num"), "codes", *DERIVED_TARGET_COLUMNS[1:])
