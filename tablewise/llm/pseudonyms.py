@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data in texts, in Spark SQL functions only.
 
-E-mail addresses, phone numbers, payment cards, bank accounts, network addresses, access tokens
-and dates are found by pattern and validated.  Each value is then permuted within its own format by a
+E-mail addresses, phone numbers, payment cards, bank accounts, network addresses, access keys and
+tokens, and dates are found by pattern and validated.  Each value is then permuted within its own format by a
 keyed Feistel network: a card number becomes another number with a right check digit, a date
 another date of its century.  Equal values get equal pseudonyms in every document, however
 they are punctuated, and different values never share one.
@@ -20,7 +20,7 @@ ROUNDS = 8
 KEY_SETTING = "spark.tablewise.pseudonyms.key"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+EMAIL = r"(?<![\w.%+\p{L}-])[A-Za-z0-9\p{L}][\w.%+'\p{L}-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 _AREA_AND_NUMBER = r"[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
 PHONE = rf"\+\d{{1,3}}{_AREA_AND_NUMBER}"
 _BEGIN, _END = r"(?<![\w+])(?<!\w[/-])(?<!\d[.,])", r"(?!\w|-\w|\.\d)"
@@ -38,11 +38,18 @@ _ACCOUNT_LENGTHS = {
     28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
 }
 ACCOUNT = r"(?<!\w)(?:" + "|".join(rf"(?:{'|'.join(names.split())})\d\d(?:[ -]?[A-Z0-9]){{{n - 4}}}" for n, names in _ACCOUNT_LENGTHS.items()) + r")(?!\w)"
-DATE = r"(?<![\d./-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d([./])[01]\d\1(?:19|20)\d\d)(?![\d/-]|\.\d)"
+_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+DATE = rf"(?<![\d./-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]?\d([./])[0-3]?\d\1(?:19|20)\d\d)(?![\d/-]|\.\d)|(?<!\w)(?:{_MONTHS}) [0-3]?\d, (?:19|20)\d\d(?!\d)"
+# A day before a month where both readings are possible.
+DATE_LAYOUTS = ("yyyy-MM-dd", "dd.MM.yyyy", "d.M.yyyy", "dd/MM/yyyy", "d/M/yyyy", "MM/dd/yyyy", "M/d/yyyy", "MMMM d, yyyy")
 ADDRESS = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)"
+_GROUP = "[0-9A-Fa-f]"
+ADDRESS_6 = rf"(?<![\w:.])(?:(?:{_GROUP}{{1,4}}:){{7}}{_GROUP}{{1,4}}|(?=[0-9A-Fa-f:]*::){_GROUP}{{3,4}}:(?:{_GROUP}{{0,4}}:){{1,6}}{_GROUP}{{1,4}})(?![\w:])"
+# Keys of well-known services begin with a prefix, which stays.
+KEY = r"(?<!\w)(?:A[KS]IA[0-9A-Z]{16}|gh[opsru]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{20,64}|xox[abprs]-[0-9A-Za-z-]{10,80})(?!\w)"
 CARD = r"(?<![\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 TOKEN = r"(?<!\w)(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w)"
-ANY = "|".join([EMAIL, PHONE, DATE, ACCOUNT, PHONE_00, NATIONAL_PHONE, ADDRESS, CARD, TOKEN])
+ANY = "|".join([EMAIL, PHONE, DATE, ACCOUNT, PHONE_00, NATIONAL_PHONE, ADDRESS, ADDRESS_6, CARD, KEY, TOKEN])
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -83,20 +90,24 @@ def _characters(text: Column) -> Column:
 
 
 def _permuted(symbols: Column, key: str, kind: str, letters: int = 26) -> Column:
-    """Permute a string of digits and lower-case letters; digits stay digits and letters letters."""
-    zero = lambda size: F.when(size == 10, 48).otherwise(97)
+    """Permute a string of digits and lower-case letters; digits stay digits and letters letters.
+
+    Letters beyond a to z stay among the 32 characters around them.
+    """
+    first = lambda c: F.when(c.between("0", "9"), 48).when(c < "\x80", 97).otherwise(F.ascii(c) - F.ascii(c) % 32)
+    character = lambda code: F.when(code < 128, F.char(code)).otherwise(F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
 
     def permuted(value: Column) -> Column:
-        new = _feistel(F.zip_with(value["characters"], value["sizes"], lambda c, size: F.ascii(c) - zero(size)), value["sizes"], key, F.lit(kind))
-        return F.array_join(F.zip_with(new, value["sizes"], lambda code, size: F.char(code + zero(size))), "")
+        new = _feistel(F.transform(value["characters"], lambda c: F.ascii(c) - first(c)), value["sizes"], key, F.lit(kind))
+        return F.array_join(F.zip_with(new, value["characters"], lambda code, c: character(code + first(c))), "")
 
     characters = _characters(symbols)
-    sizes = F.transform(characters, lambda c: F.when(c.between("0", "9"), 10).otherwise(letters))
+    sizes = F.transform(characters, lambda c: F.when(c.between("0", "9"), 10).when(c < "\x80", letters).otherwise(32))
     return _let(F.struct(characters.alias("characters"), sizes.alias("sizes")), permuted)
 
 
 def _symbols(value: Column) -> Column:
-    return F.lower(F.regexp_replace(value, "[^0-9A-Za-z]", ""))
+    return F.lower(F.regexp_replace(value, r"[^0-9A-Za-z\p{L}]", ""))
 
 
 def _filled(value: Column, symbols: Column) -> Column:
@@ -106,7 +117,7 @@ def _filled(value: Column, symbols: Column) -> Column:
         def character(at: Column) -> Column:
             old = F.substring(value, at, F.lit(1))
             new = F.substring(symbols, F.length(_symbols(F.substring(value, F.lit(1), at))), F.lit(1))
-            return F.when(~old.rlike("[0-9A-Za-z]"), old).when(old.rlike("[A-Z]"), F.upper(new)).otherwise(new)
+            return F.when(~old.rlike(r"[0-9A-Za-z\p{L}]"), old).when(old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
 
         return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), character), "")
 
@@ -150,10 +161,10 @@ def _account(value: Column, key: str) -> Column:
 
 def _date(value: Column, key: str) -> Column:
     first_day = lambda year: F.lit(f"{year}-01-01").cast("date")
-    layouts = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "dd/MM/yyyy"}
-    read = F.coalesce(*[F.try_to_timestamp(value, F.lit(layout)) for layout in layouts.values()]).cast("date")
+    days = [(F.try_to_timestamp(value, F.lit(layout)).cast("date"), layout) for layout in DATE_LAYOUTS]
+    read = F.coalesce(*[F.when(day.isNotNull(), F.struct(day.alias("day"), F.lit(layout).alias("layout"))) for day, layout in days])
 
-    def moved(day: Column) -> Column:
+    def moved(day: Column, used: Column) -> Column:
         old = F.date_diff(day, first_day(1901))
         # Days of 1901-2000 and of 2001-2100, each as a product of two numbers of about the same size.
         century = lambda begin, high, low: F.struct(F.lit(begin).alias("begin"), F.lit(high).alias("high"), F.lit(low).alias("low"))
@@ -166,9 +177,9 @@ def _date(value: Column, key: str) -> Column:
             return _let(new, lambda x: c["begin"] + F.get(x, F.lit(0)) * c["low"] + F.get(x, F.lit(1)))
 
         new = F.date_add(first_day(1901), _let(part, number))
-        return _let(new, lambda x: F.coalesce(*[F.when(value.contains(mark), F.date_format(x, layout)) for mark, layout in layouts.items()]))
+        return _let(new, lambda x: F.coalesce(*[F.when(used == layout, F.date_format(x, layout)) for layout in DATE_LAYOUTS]))
 
-    return F.coalesce(_let(read, lambda day: F.when(day >= first_day(1901), moved(day))), value)
+    return F.coalesce(_let(read, lambda x: F.when(x["day"] >= first_day(1901), moved(x["day"], x["layout"]))), value)
 
 
 def _pseudonym(value: Column, key: str) -> Column:
@@ -185,7 +196,9 @@ def _pseudonym(value: Column, key: str) -> Column:
         F.when(at > 0, F.concat(_filled(name, _permuted(_symbols(name), key, "e-mail")), F.substring(value, at, F.length(value))))
         .when(value.startswith("+"), _filled(value, abroad))
         .when(whole(rf"(?:{_OCTET}\.){{3}}{_OCTET}"), F.array_join(F.transform(address, lambda x: x.cast("string")), "."))
-        .when(whole(r"\d{4}-\d\d-\d\d|\d\d([./])\d\d\1\d{4}"), _date(value, key))
+        .when(whole(DATE), _date(value, key))
+        .when(whole(ADDRESS_6), _filled(value, _permuted(_symbols(value), key, "address", letters=6)))
+        .when(whole(KEY), F.concat(F.substring(value, 1, 4), _let(F.substring(value, F.lit(5), F.length(value)), lambda x: _filled(x, _permuted(_symbols(x), key, "key")))))
         .when(whole(ACCOUNT), _account(value, key))
         .when(whole(PHONE_00), _filled(value, F.concat(F.lit("00"), abroad)))
         .when(whole(NATIONAL_PHONE), _filled(value, national))
