@@ -203,7 +203,8 @@ def in_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without the texts in which no language can be recognised.
 
     Those have no letter at all, or fit every learned language so badly that plain bytes
-    would be a shorter code.
+    would be a shorter code.  A null text has no letter.  All columns come back as they were, one
+    called ``language`` too.
     """
-    found = identify_languages(docs, learn_languages(docs.where(~is_held_out())))
-    return found.where((F.col("language.code") != UNDETERMINED) & (F.col("language.bits_per_byte") <= 8)).select(docs.columns)
+    found = identify_languages(docs.select(F.struct("*").alias("row"), "text"), learn_languages(docs.where(~is_held_out())))
+    return found.where((F.col("language.code") != UNDETERMINED) & (F.col("language.bits_per_byte") <= 8)).select("row.*")

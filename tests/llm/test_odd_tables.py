@@ -60,6 +60,12 @@ def test_defined_results_of_odd_rows(spark):
     assert {r["doc_id"]: r["language"]["code"] for r in found} == {3: "und", 4: "und", 5: "und", 6: "de"}
 
 
+def test_known_languages_keep_the_columns_of_the_caller(spark):
+    docs = spark.createDataFrame([(i, f"some words of a text {i}", "en", "mine") for i in range(9)] + [(9, None, "en", "mine"), (10, "12", "en", "mine")], "doc_id long, text string, lang string, language string")
+    found = language.in_known_languages(docs)
+    assert found.columns == docs.columns and sorted(found.collect()) == sorted(docs.where("doc_id < 9").collect())
+
+
 def test_leaks_of_odd_rows(spark):
     docs = spark.createDataFrame(ROWS, DOCUMENTS)
     items = spark.createDataFrame([(1, ROWS[0][1]), (1, ROWS[0][1]), (2, None), (None, ROWS[0][1])], "item_id long, text string")
