@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, folder) and gives the documents that go on.  The result of a
 stage is written before the next one reads it, so a lost executor costs one stage at most.
+
+An empty table passes through every stage.  Rows that repeat an id are one document: the stages that
+look for copies and benchmark items keep or drop them together.  A row without an id is kept by these
+two, whatever it holds, since nothing can refer to it.
 """
 
 from __future__ import annotations
@@ -13,12 +17,12 @@ from tablewise.session import workspace
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents in which no language is recognised."""
+    """Drop the documents in which no language is recognised; a null text and one without letters go too."""
     return language.in_known_languages(docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies: the one with the smallest id."""
     return near_duplicates.one_of_each_class(docs)
 
 
@@ -28,7 +32,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by pseudonyms."""
+    """Replace personal data by pseudonyms; all rows stay, and a null text stays null."""
     return pseudonyms.without_personal_data(docs)
 
 
