@@ -4,7 +4,7 @@ A short test item is a tiny part of a long document, so MinHash signatures of wh
 cannot find it.  Items are therefore partitioned by size, and documents are searched in
 overlapping windows of a size that fits each partition.  Windows and items that agree in a
 register are candidates, and each is verified by the exact share of the item's shingles that
-the whole document contains.
+the whole document contains.  Items of fewer words than a shingle are looked up as whole runs of words.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from tablewise.session import workspace
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
+# Two words that follow one another are ordinary language and no sign of a leak.
+SHORTEST_RUN = 3
 # An item fills at least a fifth of some window, so 64 registers miss it once in a million times.
 REGISTERS = 64
 # Items are sent to the tasks in blocks of about this many bytes of text.
@@ -40,11 +42,20 @@ class SizePartition(NamedTuple):
     items: np.ndarray
 
 
+class WordRuns(NamedTuple):
+    """Items of exactly ``words`` words: their hashes in order, and the item of each."""
+
+    words: int
+    values: np.ndarray
+    items: np.ndarray
+
+
 class ItemIndex(NamedTuple):
     ids: np.ndarray
     shingles: list[np.ndarray]
     every: np.ndarray
     partitions: list[SizePartition]
+    runs: list[WordRuns]
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
@@ -53,7 +64,8 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def index_items(ids: list[int], texts: list[str | None], shingle_words: int = SHINGLE_WORDS) -> ItemIndex:
-    hashes, at = shingle_hashes(*word_hashes(*text_bytes(pa.array(texts, pa.string()))), shingle_words)
+    words, first = word_hashes(*text_bytes(pa.array(texts, pa.string())))
+    hashes, at = shingle_hashes(words, first, shingle_words)
     sets = [np.unique(hashes[a:b]) for a, b in zip(at, at[1:])]
     size_of = np.array([1 << int(len(s) - 1).bit_length() if len(s) else 0 for s in sets])
     partitions = []
@@ -62,7 +74,15 @@ def index_items(ids: list[int], texts: list[str | None], shingle_words: int = SH
         values = np.concatenate([_signature(sets[i]) for i in own])
         order = np.argsort(values)
         partitions.append(SizePartition(int(size), values[order], np.repeat(own, REGISTERS)[order]))
-    return ItemIndex(np.array(ids), sets, np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)])), partitions)
+    runs = []
+    for length in range(SHORTEST_RUN, shingle_words):
+        own = np.flatnonzero(np.diff(first) == length)
+        if len(own):
+            # A text of this length has one shingle, whatever the shingle size.
+            values, start = shingle_hashes(words, first, length)
+            order = np.argsort(values[start[own]])
+            runs.append(WordRuns(length, values[start[own]][order], own[order]))
+    return ItemIndex(np.array(ids), sets, np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)])), partitions, runs)
 
 
 def _matches(values: np.ndarray, sought: np.ndarray) -> np.ndarray:
@@ -86,17 +106,29 @@ def candidates(index: ItemIndex, shingles: np.ndarray, shared: np.ndarray) -> se
     return found
 
 
+def _short_items(index: ItemIndex, words: np.ndarray, first: np.ndarray) -> set[tuple[int, int]]:
+    """(text, item) for every item of fewer words than a shingle that a text holds as a run."""
+    found: set[tuple[int, int]] = set()
+    for length, values, items in index.runs:
+        hashes, at = shingle_hashes(words, first, length)
+        for place in np.flatnonzero(np.isin(hashes, values)):
+            text = int(np.searchsorted(at, place, "right")) - 1
+            found.update((text, int(item)) for item in items[_matches(values, hashes[place : place + 1])])
+    return found
+
+
 def _search(batches: Iterator[pa.RecordBatch], index: Broadcast, shingle_words: int, containment: float) -> Iterator[pa.RecordBatch]:
     items = index.value
     known = np.zeros(1 << 20, bool)
     known[items.every & np.uint64((1 << 20) - 1)] = True
     for whole in batches:
         for batch in slices(whole, "text"):
-            hashes, at = shingle_hashes(*word_hashes(*text_bytes(batch["text"])), shingle_words)
+            words, first_word = word_hashes(*text_bytes(batch["text"]))
+            hashes, at = shingle_hashes(words, first_word, shingle_words)
             shared = np.flatnonzero(known[hashes & np.uint64((1 << 20) - 1)])
             shared = shared[np.isin(hashes[shared], items.every)]
             docs, first = np.unique(np.searchsorted(at, shared, "right") - 1, return_index=True)
-            rows = []
+            rows = [(text, int(items.ids[item]), 1.0) for text, item in sorted(_short_items(items, words, first_word))]
             for doc, own in zip(docs, np.split(shared, first[1:])):
                 shingles = hashes[at[doc] : at[doc + 1]]
                 for item in sorted(candidates(items, shingles, own - at[doc])):
@@ -113,8 +145,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
 
     ``docs`` has doc_id and text, ``items`` item_id and text; other columns are ignored.
     ``containment`` is the share of the item's distinct shingles that occur in the document.
-    An item of fewer than ``shingle_words`` words only matches a document that consists of
-    just these words; null and empty texts match nothing.  Repeated items and documents
+    An item of fewer than ``shingle_words`` words matches wherever all its words follow one
+    another, and an item of one or two words only a document that consists of just these words;
+    null and empty texts match nothing.  Repeated items and documents
     count once, and rows without an id are ignored.  Items of any number are searched for, in
     blocks of bounded size that each read the documents once.
     """
