@@ -67,7 +67,8 @@ def catalog_measures(catalog_rows: list) -> tuple[list[str], list[str]]:
 def segment_balance_summary(spark: SparkSession, base: str) -> DataFrame:
     """Average and total account balance per market segment, columns found by inference."""
     customer = read_table(spark, base, "customer")
-    catalog = profile.infer_catalog(customer, ["c_custkey"]).orderBy("ordinal").collect()
+    catalog = profile.infer_catalog(customer, ["c_custkey"]).orderBy("ordinal")
+    catalog = catalog.select("column_name", "semantic_type", "purpose", "data_type").collect()
     dims, measures = catalog_measures(catalog)
     return analytics.measure_summary(customer, dims, measures)
 
