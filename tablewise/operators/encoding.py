@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewise.operators.ordering import sorted_positions
 
 
 def long_strings(df: DataFrame, cols: list[str], keep_null: bool = False) -> DataFrame:
@@ -24,9 +25,8 @@ def fit_vocabulary(df: DataFrame, cols: list[str], count_name: str = "n_train")
     """(column_name, value, code, n): codes are 0-based positions among the
     sorted distinct non-NULL values (code-point order, exact strings)."""
     counts = long_strings(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias(count_name))
-    w = Window.partitionBy("column_name").orderBy("value")
-    return counts.withColumn("code", (F.row_number().over(w) - 1).cast("int")).select(
-        "column_name", "value", "code", count_name
+    return sorted_positions(counts, "column_name", "value", "code").select(
+        "column_name", "value", F.col("code").cast("int"), count_name
     )
 
 

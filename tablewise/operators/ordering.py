@@ -165,3 +165,32 @@ def with_positions(
         nbuckets=nbuckets,
     )
     return res.withColumn(out, F.col(out).cast("long"))
+
+
+def sorted_positions(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
+    """Add ``out``, the 0-based position of each ``value`` among those of its ``group``.
+
+    For strings, or any other type that has no cut points, and for groups of any size.  Spark
+    deals the rows over tasks by range, each task sorts and numbers its own, and the number of
+    rows in earlier ranges is added.  Pairs of group and value must be distinct.
+    """
+    # Rows are numbered from ``range << 33``.  Ranges are drawn from a sample, so the numbers are
+    # written before anything is derived from them.
+    numbered = cut_lineage(
+        df.repartitionByRange(group, value)
+        .sortWithinPartitions(group, value)
+        .withColumn("_at", F.monotonically_increasing_id())
+    ).withColumn("_range", F.shiftright("_at", 33))
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range and group.
+    starts = (
+        numbered.groupBy(group, "_range")
+        .agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+        .drop("_rows")
+    )
+    return (
+        numbered.join(starts, [group, "_range"])
+        .withColumn(out, F.col("_at") - F.col("_first") + F.col("_before"))
+        .drop("_at", "_range", "_first", "_before")
+    )
