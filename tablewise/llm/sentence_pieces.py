@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding as a shortest path through a transducer.
 
-The model file is compiled into a weighted transducer: the normaliser's marks for spaces, an
-arc for every piece, and byte arcs for characters that no piece covers.  Composed with a text
-it leaves a graph of segmentations, and the encoding is the path of least total weight (sums
+The model file is compiled into a weighted transducer: the normaliser's character map and marks
+for spaces, an arc for every piece, and arcs for characters that no piece covers, which give their
+bytes or, in a model without byte pieces, the unknown piece.  Composed with a text it leaves a graph of segmentations, and the encoding is the path of least total weight (sums
 along a path, minimum between paths).
 
 In a unigram model an arc weighs the piece's negative log probability.  In a merge (BPE) model
@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from tablewise.llm.normaliser import SPACE, Normaliser
 from tablewise.llm.words import slices
 
-SPACE = "▁"
 _LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 # How texts may be cut into parts that are encoded alone, each with the joint that no piece may have.
 PARTS = [
@@ -37,20 +37,23 @@ PARTS = [
 ]
 # Words whose encodings a worker remembers at a time.
 REMEMBERED_WORDS = 150_000
-_NORMAL, _USER_DEFINED, _BYTE, _UNUSED = 1, 4, 6, 5
+_NORMAL, _UNKNOWN, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 4, 5, 6
 
 
 class PieceTransducer:
-    """A compiled SentencePiece model of type unigram or BPE with byte fallback."""
+    """A compiled SentencePiece model of type unigram or BPE."""
 
     def __init__(self, model: bytes):
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         rules, trained = proto.normalizer_spec, proto.trainer_spec
-        if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not trained.byte_fallback or trained.model_type not in (1, 2):
-            raise ValueError("only unigram and BPE models with byte fallback and without character rewriting are supported")
+        if trained.model_type not in (1, 2):
+            raise ValueError("only unigram and BPE models are supported")
+        if trained.treat_whitespace_as_suffix or not rules.escape_whitespaces:
+            raise ValueError("spaces must be marked, and before the word that follows them")
         if any(p.type in (_USER_DEFINED, _UNUSED) for p in proto.pieces):
             raise ValueError("user-defined and unused pieces are not supported")
         self.prefix = SPACE if rules.add_dummy_prefix else ""
+        self.normalise = Normaliser(rules, self.prefix)
         self.merges = trained.model_type == 2
         self.score = {p.piece: p.score for p in proto.pieces if p.type == _NORMAL}
         self.number = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == _NORMAL}
@@ -58,6 +61,9 @@ class PieceTransducer:
         self.surface = [p.piece.replace(SPACE, " ").encode() if p.type == _NORMAL else b"" for p in proto.pieces]
         for value, i in self.byte.items():
             self.surface[i] = bytes([value])
+        self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN)
+        self.surface[self.unknown] = trained.unk_surface.encode()
+        self.byte_fallback = trained.byte_fallback
         self.longest = max(map(len, self.score), default=1)
         # What a character without a piece adds to a path of a unigram model.
         self.unknown_weight = 10 - min(self.score.values(), default=0)
@@ -137,23 +143,35 @@ class PieceTransducer:
     def _encode_word(self, word: str) -> tuple[int, ...]:
         out: list[int] = []
         for piece in self.finite_path(word) if self.merges else self.lightest_path(word):
-            out += [self.number[piece]] if piece in self.number else [self.byte[b] for b in piece.encode()]
+            if piece in self.number:
+                out.append(self.number[piece])
+            else:
+                out += [self.byte[b] for b in piece.encode()] if self.byte_fallback else [self.unknown]
         return tuple(out)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The piece numbers of each text.  New words are encoded once, and remembered for the next call."""
-        words = [self.words.findall(self.prefix + text.replace(" ", SPACE)) if text else [] for text in texts]
+        words = [self.words.findall(self.normalise(text)) for text in texts]
         if len(self.known_words) >= REMEMBERED_WORDS:
             self.older_words, self.known_words = self.known_words, {}
         known, older = self.known_words, self.older_words
         for word in set().union(*words) - known.keys():
             known[word] = older.get(word) or self._encode_word(word)
-        return [list(chain.from_iterable(map(known.__getitem__, own))) for own in words]
+        encoded = [list(chain.from_iterable(map(known.__getitem__, own))) for own in words]
+        return encoded if self.byte_fallback else list(map(self._joined_unknowns, encoded))
+
+    def _joined_unknowns(self, pieces: list[int]) -> list[int]:
+        """Unknown characters in a row are one unknown piece."""
+        return [x for x, before in zip(pieces, [None, *pieces]) if x != self.unknown or before != x]
 
     def decode(self, pieces: list[int]) -> str:
-        surface = self.surface
-        text = b"".join([surface[i] for i in pieces]).decode("utf-8", "replace")
-        return text[1:] if self.prefix and text.startswith(" ") else text
+        surface, trim = self.surface, self.normalise.trim
+        start = 0
+        while trim and start < len(pieces) and surface[pieces[start]] == b" ":
+            start += 1
+        text = b"".join([surface[i] for i in pieces[start:]]).decode("utf-8", "replace")
+        marked = (self.prefix or trim) and start < len(pieces) and pieces[start] != self.unknown
+        return text[1:] if marked and text.startswith(" ") else text
 
 
 @lru_cache(maxsize=2)
