@@ -6,6 +6,9 @@ of rows, and passes on one sum per feature pair, however many rows it read.
 Only the ``d x d`` totals reach the driver, where NumPy solves the symmetric
 eigenproblem.  Scores are then computed per row with
 literal loading arrays, inside generated code.
+
+Beyond ``WIDE`` features that matrix would outgrow tasks and driver; then only the leading
+components are computed, by ``wide_pca``.
 """
 
 from __future__ import annotations
@@ -18,8 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewise.operators import wide_pca
+
 # Rows that enter one matrix product.
 SLICE_ROWS = 4096
+# Features whose matrix of all pairs (200 MB) still fits every task, and the components found for more.
+WIDE, LEADING = 5000, 50
 
 
 @dataclass
@@ -31,8 +38,9 @@ class PCAFit:
     means: np.ndarray
     sds: np.ndarray
     eigenvalues: np.ndarray
-    components: np.ndarray  # d x d, column j is component j, signed
+    components: np.ndarray  # column j is component j, signed; all d, or the leading ones of a wide fit
     n_rows: int
+    total_variance: float
 
     @property
     def d(self) -> int:
@@ -40,7 +48,7 @@ class PCAFit:
 
     @property
     def explained_ratio(self) -> np.ndarray:
-        total = float(self.eigenvalues.sum())
+        total = self.total_variance
         return self.eigenvalues / total if total > 0 else np.zeros_like(self.eigenvalues)
 
 
@@ -85,6 +93,9 @@ def fit_pca(
     k = len(numerics)
     means = np.array([m for _, m, _ in scaler], dtype=float)
     sds = np.array([s for _, _, s in scaler], dtype=float)
+    if d > WIDE:
+        vals, vecs, total, n = wide_pca.leading_components(df, numerics, indices, scaler, LEADING)
+        return PCAFit(feature_names, k, means, sds, vals, vecs, n, total)
     values = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(numerics)], F.col(indices).alias("hot"))
     products = values.mapInArrow(lambda batches: partial_products(batches, means[:k], d), "a int, b int, s double")
     gram = np.zeros((d + 1, d + 1))
@@ -106,12 +117,12 @@ def fit_pca(
         top = int(np.argmax(np.abs(col)))
         if col[top] < 0:
             vecs[:, j] = -col
-    return PCAFit(feature_names, k, means, sds, vals, vecs, n)
+    return PCAFit(feature_names, k, means, sds, vals, vecs, n, float(vals.sum()))
 
 
 def variance_rows(fit: PCAFit, max_components: int = 50) -> list[tuple[int, float, float, float]]:
     ratio = fit.explained_ratio
-    m = min(max_components, fit.d)
+    m = min(max_components, len(fit.eigenvalues))
     cum = np.cumsum(ratio)
     return [(j + 1, float(fit.eigenvalues[j]), float(ratio[j]), float(cum[j])) for j in range(m)]
 
@@ -173,6 +184,13 @@ def score_exprs(fit: PCAFit, numerics: list[str], indices: Column, k: int) -> Co
     return F.array(*scores)
 
 
+def component_scores(df: DataFrame, key: str, fit: PCAFit, numerics: list[str], indices: str, k: int) -> DataFrame:
+    """(``key``, scores) of every row: its first ``k`` component scores."""
+    if fit.d > WIDE:
+        return wide_pca.component_scores(df, key, numerics, indices, fit.means, fit.sds, fit.components[:, :k])
+    return df.select(key, score_exprs(fit, numerics, F.col(indices), k).alias("scores"))
+
+
 def kmeans_features(points: np.ndarray, k: int = 5, seed: int = 42, starts: int = 10, iters: int = 300):
     """Lloyd's k-means with k-means++ starts on a small matrix of feature points.
 

@@ -195,9 +195,7 @@ def top_loadings(spark: SparkSession, base: str) -> DataFrame:
     )
 
 def project(space: FeatureSpace, fit: pca.PCAFit, k: int = 10) -> DataFrame:
-    return space.rows.select(
-        "row_id", pca.score_exprs(fit, CENSUS_NUMERICS, F.col("indices"), k).alias("scores")
-    )
+    return pca.component_scores(space.rows, "row_id", fit, CENSUS_NUMERICS, "indices", k)
 
 def pca_project(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Scores of every current row on the first k components."""
