@@ -124,12 +124,14 @@ def _upsert_runs(
 ) -> None:
     spark = batch.sparkSession
     batch.write.mode("overwrite").partitionBy("run_id").parquet(f"{deduped_path}/batch_id={batch_id}")
-    runs = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
+    # Partitioned by run, so the runs of this batch are known without evaluating it again, and only
+    # their files are read.
+    schema = T.StructType(batch.schema.fields + [T.StructField("batch_id", T.LongType())])
+    log = spark.read.schema(schema).parquet(deduped_path)
+    runs = [r["run_id"] for r in log.where(F.col("batch_id") == batch_id).select("run_id").distinct().collect()]
     if not runs:
         return
-    # Partitioned by run, so only the touched runs' files are read.
-    schema = T.StructType(batch.schema.fields + [T.StructField("batch_id", T.LongType())])
-    log = spark.read.schema(schema).parquet(deduped_path).where(F.col("run_id").isin(runs)).drop("batch_id")
+    log = log.where(F.col("run_id").isin(runs)).drop("batch_id")
     fresh = report(log)
     (
         fresh.write.mode("overwrite")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tablewise.operators import metrics
 from tablewise.plans import evaluation, features, questions, streams
+from tablewise.sources.tables import read_table
 
 
 def _sorted(df, key):
@@ -80,3 +82,22 @@ def test_stream_restart_neither_loses_nor_doubles(spark, sf001, tmp_path):
     again = spark.read.parquet(out)
     assert again.count() == first
     assert again.select("question_id").distinct().count() == first
+
+
+def test_monitor_takes_up_files_that_arrive_while_it_is_stopped(spark, sf001, tmp_path):
+    """The second delivery brings new scores of known runs and repeats some of the first."""
+    from tablewise.streaming import monitors
+
+    log = read_table(spark, sf001, "score_log")
+    late = F.pmod(F.xxhash64("score_id"), F.lit(3)) == 0
+    again = F.pmod(F.xxhash64("score_id"), F.lit(3)) == 1
+    folder, out, ckpt = str(tmp_path), str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    key = ["run_id", "split", "task", "metric"]
+    for delivery in (log.where(~late), log.where(late | again)):
+        delivery.coalesce(2).write.mode("append").parquet(f"{folder}/score_log.parquet")
+        monitors.run_available(monitors.start_score_monitor(spark, folder, out, ckpt))
+        so_far = read_table(spark, folder, "score_log").dropDuplicates(["score_id"])
+        s = _sorted(spark.read.parquet(f"{out}/report").select(*key, "value"), key)
+        b = _sorted(metrics.evaluate_tasks(so_far), key)
+        assert s[key].equals(b[key])
+        assert np.allclose(s.value.values, b.value.values)
