@@ -32,6 +32,20 @@ NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit-notice",
     "redistribution and use in source and binary forms with or without modification are permitted provided that": "bsd-notice",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
+    "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl-notice",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license": "agpl-notice",
+    "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license": "gfdl-notice",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc-notice",
+    "this software is provided as is without any express or implied warranty in no event will the authors be held liable": "zlib-notice",
+    "distributed under the boost software license version 1 0": "bsl-1.0",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license": "epl-notice",
+    "the contents of this file are subject to the terms of the common development and distribution license": "cddl-notice",
+    "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa-4.0",
+    "this work is licensed under a creative commons attribution noderivatives 4 0 international license": "cc-by-nd-4.0",
+    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc-4.0",
+    "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license": "cc-by-nc-sa-4.0",
+    "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work": "cc0-1.0",
 }
 # The share of a notice's word pairs that must be found, and the largest step between merged offsets.
 COVERAGE = 0.7
@@ -75,7 +89,8 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     lower case), ``n_base`` all places where the words of a phrase stand consecutively, and
     ``first_word`` and ``last_word`` are the smallest and largest start, counted from 0.
     ``base_labels`` holds the labels of these phrases, ``labels`` also those of notices that
-    are found for the most part; both are distinct, sorted and joined by commas.  ``score`` is
+    are found for the most part (of notices that begin at the same place, the most complete);
+    both are distinct, sorted and joined by commas.  ``score`` is
     the largest share of a phrase or notice that was found (0 if none was).
 
     Phrases and notices have two words or more.  Null and empty texts have no words and
@@ -99,6 +114,13 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
         .withColumn("share", F.col("found") / F.col("size"))
     )
     spans = merged.where(F.when(F.col("is_phrase"), F.col("found") == F.col("size")).otherwise(F.col("share") >= COVERAGE))
+    # Notices of one family begin alike; where several are found at one place, the most complete one
+    # counts.  Merging moves a start by a few words at most.
+    in_order = Window.partitionBy("doc_id", "content", "is_phrase").orderBy("start")
+    elsewhere = F.coalesce(F.col("start") - F.lag("start").over(in_order) > 2 * MAX_SHIFT, F.lit(True))
+    spans = spans.withColumn("elsewhere", elsewhere.cast("int")).withColumn("spot", F.sum("elsewhere").over(in_order))
+    most = F.max("share").over(Window.partitionBy("doc_id", "content", "is_phrase", "spot"))
+    spans = spans.withColumn("most", most).where(F.col("is_phrase") | (F.col("share") == F.col("most")))
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")
     place = F.when(F.col("is_phrase"), F.col("start")).cast("long")
     found = spans.groupBy(F.col("doc_id").alias("found_id"), F.col("content").alias("found_content")).agg(
