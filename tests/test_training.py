@@ -115,3 +115,33 @@ def test_a_saved_model_scores_as_before_saving(spark, sf001):
     after = plans.classified_rows(rows, *training.load_model(spark, path), target).toPandas().set_index("row_id").sort_index()
     assert len(after) == rows.count() and (before.predicted == after.predicted).all()
     assert np.allclose(before.probability, after.probability, atol=1e-6) and after.probability.between(0.5 - 1e-9, 1).all()
+
+
+def test_attention_multiplies_all_rows_of_a_batch_at_once():
+    """The work of a mini-batch must not be one small matrix product per row and column weight."""
+    from tablewise.operators import network
+
+    class Counted(np.ndarray):
+        products = 0
+
+        def __array_ufunc__(self, ufunc, method, *inputs, **kwargs):
+            if ufunc is np.matmul:
+                Counted.products += 1
+                assert self.ndim == 2 and all(x.ndim == 2 for x in inputs)
+            return getattr(ufunc, method)(*(np.asarray(x) for x in inputs), **kwargs)
+
+    rng = np.random.default_rng(5)
+    arch = network.Architecture(8, (), 2, (3,), (network.Task("a", "binary"),), (1, 2, "all"))
+    p = network.unflatten(arch, network.init_params(arch, 1))
+    x = rng.normal(size=(6, 3, 8))
+    plain, _ = network._attend(p, 0, x, 2)
+    p["att0_o"] = p["att0_o"].view(Counted)
+    out, saved = network._attend(p, 0, x, 2)
+    g = {name: np.zeros(value.shape) for name, value in p.items()}
+    dx = network._attend_backward(p, g, 0, saved, np.ones_like(x), 2)
+    assert Counted.products == 2
+    # The gradient is that of the sum of the outputs.
+    moved = x.copy()
+    moved[1, 2, 3] += 1e-6
+    assert np.allclose(out, plain)
+    assert (network._attend(p, 0, moved, 2)[0].sum() - out.sum()) / 1e-6 == pytest.approx(dx[1, 2, 3], rel=1e-4)
