@@ -271,3 +271,16 @@ def test_approximate_statistics_stay_within_bounds(spark, sf01):
         else:
             assert abs(r["distinct_approx"] - d) <= 0.05 * d
         assert r["distinct_approx"] <= r["row_count"] - r["missing"]
+
+
+def test_standardised_indicators_are_copied_in_stretches(spark):
+    from tablewise.operators import encoding
+
+    stats = [("n", 1.0, 2.0), ("a", 0.5, 0.5), ("b", 0.2, 0.4), ("c", 1.0, 0.0), ("d", 0.8, 0.4)]
+    df = spark.createDataFrame([(1, 5.0, [0, 3]), (2, None, []), (3, 1.0, [1]), (4, 3.0, [0, 1, 2, 3])], "id int, n double, ix array<int>")
+    out = df.select("id", encoding.standardize_expr(["n"], stats, df["ix"]).alias("z"))
+    assert {r["id"]: [round(x, 9) for x in r["z"]] for r in out.collect()} == {
+        1: [2.0, 1.0, -0.5, 0.0, 0.5], 2: [0.0, -1.0, -0.5, 0.0, -2.0], 3: [0.0, -1.0, 2.0, 0.0, -2.0], 4: [1.0, 1.0, 2.0, 0.0, 0.5],
+    }
+    # No search through the row's indicators for every feature.
+    assert "array_contains" not in out._jdf.queryExecution().optimizedPlan().toString()
