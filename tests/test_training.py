@@ -145,3 +145,13 @@ def test_attention_multiplies_all_rows_of_a_batch_at_once():
     moved[1, 2, 3] += 1e-6
     assert np.allclose(out, plain)
     assert (network._attend(p, 0, moved, 2)[0].sum() - out.sum()) / 1e-6 == pytest.approx(dx[1, 2, 3], rel=1e-4)
+
+
+def test_gradients_of_repeated_codes_add_up_in_small_and_large_vocabularies():
+    rng = np.random.default_rng(3)
+    for size in (5, 1000):
+        codes, rows = rng.integers(0, size, 64), rng.normal(size=(64, 8))
+        found, expected = np.ones((size, 8)), np.ones((size, 8))
+        network.add_rows(found, codes, rows)
+        np.add.at(expected, codes, rows)
+        assert np.allclose(found, expected, rtol=0, atol=1e-12)
