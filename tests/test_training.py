@@ -155,3 +155,17 @@ def test_gradients_of_repeated_codes_add_up_in_small_and_large_vocabularies():
         network.add_rows(found, codes, rows)
         np.add.at(expected, codes, rows)
         assert np.allclose(found, expected, rtol=0, atol=1e-12)
+
+
+def test_prediction_takes_few_rows_through_the_layers_at_once(monkeypatch):
+    tasks = (network.Task("a", "binary"), network.Task("b", "multiclass", 3))
+    arch = network.Architecture(8, (("dense", 1.0), ("relu",)), 2, (4, 3), tasks, (2, 2, "categorical"))
+    rng = np.random.default_rng(4)
+    weights, num, codes = network.init_params(arch, 1), rng.normal(size=(1000, 2)), rng.integers(0, 4, (1000, 2))
+    whole, _ = network.forward(arch, network.unflatten(arch, weights), num, codes, False, None)
+    sizes, forward = [], network.forward
+    monkeypatch.setattr(network, "forward", lambda arch, p, num, *rest: sizes.append(len(num)) or forward(arch, p, num, *rest))
+    found = network.predict_rows(arch, weights, num, codes)
+    assert max(sizes) <= network.PREDICTED_ROWS and sum(sizes) == 1000
+    assert all(np.allclose(found[t.name], whole[t.name], rtol=0, atol=1e-12) for t in tasks)
+    assert network.predict_rows(arch, weights, num[:0], codes[:0])["b"].shape == (0, 3)
