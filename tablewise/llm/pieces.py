@@ -8,6 +8,7 @@ a string can only occur again in a piece with the same anchor.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -114,6 +115,66 @@ def exchange(rows: DataFrame, find: Callable[[pa.Array], Pieces], crowded: int)
     return again.select("id", F.col("start").alias("begin"), (F.col("start") + F.col("size")).alias("end")), wanted
 
 
+def cores(place: int, size: int, length: int, anchor_length: int, width: int) -> Iterator[tuple[int, int, int, int]]:
+    """The strings of a piece, ``width`` neighbours at a time: begin and end of their core, first and last start.
+
+    The core is what the strings have in common.  It lies at a fixed distance from the anchor at
+    ``place``, so equal strings of two pieces have equal cores.
+    """
+    room = length - anchor_length
+    for before in range(0, room + 1, width):
+        first, last = max(place - min(before + width - 1, room), 0), min(place - before, size - length)
+        if first <= last:
+            yield place - before, place + anchor_length + max(room - before - width + 1, 0), first, last
+
+
+def _parts(batches: Iterator[pa.RecordBatch], length: int, anchor_length: int, unit: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Pieces cut into parts of up to ``width`` strings, with digests of the part's core and of the whole part."""
+    kinds = [pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+    for batch in batches:
+        rows = []
+        for id_, start, place, piece in zip(*(batch[name].to_pylist() for name in ("id", "start", "place", "piece"))):
+            for begin, end, first, last in cores(place, len(piece) // unit, length, anchor_length, width):
+                part, before = piece[first * unit : (last + length) * unit], place - first
+                core = hashlib.blake2b(piece[begin * unit : end * unit], digest_size=16, salt=(place - begin).to_bytes(8, "big"))
+                content = hashlib.blake2b(part, digest_size=16, salt=before.to_bytes(8, "big"))
+                rows.append((core.digest(), content.digest(), id_, start + first, before, part))
+        columns = list(zip(*rows)) or [[]] * len(kinds)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["core", "content", "id", "start", "place", "piece"])
+
+
+def compare_parts(pieces: DataFrame, length: int, anchor_length: int, widths: tuple[int, ...], unit: int = 1) -> DataFrame:
+    """(id, begin, end): strings in ``pieces`` (id, start, place, piece) that are also in an earlier one, for anchors of any number of pieces.
+
+    Symbols have ``unit`` bytes.  The pieces are cut into parts of some neighbouring strings each, ever
+    fewer as ``widths`` says, down to 1.  Parts whose core occurs once are unique.  Of parts that are equal as a
+    whole, all but the earliest are repeats.  Only the earliest goes on, so strings are looked at one by one
+    only where neighbours differ.  Parts are dealt out by content, not by anchor.
+    """
+    spark, folder = pieces.sparkSession, workspace(pieces.sparkSession, "parts")
+    found = pieces.select("id", F.col("start").alias("begin"), F.col("start").alias("end")).where("false")
+    if pieces.isEmpty():
+        return found
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    for width in widths:
+        cut = partial(_parts, length=length, anchor_length=anchor_length, unit=unit, width=width)
+        parts = written(pieces.mapInArrow(cut, "core binary, content binary, id long, start long, place int, piece binary"), f"parts_{width}")
+        shared = parts.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+        first = parts.join(shared, "core").groupBy("content").agg(F.min(F.struct("id", "start", "place", "piece")).alias("first"), F.count("*").alias("n"))
+        first = written(first, f"first_{width}")
+        size = (F.length("piece") / unit).cast("long")
+        parts = parts.select("content", "id", "start", (F.col("start") + size).alias("end"))
+        earliest = first.where("n > 1").select("content", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start"))
+        again = parts.join(earliest, "content").where("id != first_id or start != first_start")
+        found = found.union(again.select("id", "start", "end"))
+        pieces = first.select("first.*")
+    return found
+
+
 def covered(size: int, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``size`` symbols lie in a span; spans may overlap and reach beyond the end."""
     edges = np.zeros(size + 1, np.int32)

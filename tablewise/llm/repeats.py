@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.pieces import Pieces, covered, exchange, find_pieces, seen_before
+from tablewise.llm.pieces import Pieces, compare_parts, cores, covered, exchange, find_pieces, seen_before
 from tablewise.llm.words import _BYTE_VALUE, slices, text_bytes
 from tablewise.session import workspace
 
@@ -31,10 +31,10 @@ REPEAT_BYTES = 100
 ANCHOR_BYTES = 32
 # Bytes of pieces that are put into one suffix array.
 BATCH_BYTES = 30_000
-# An anchor with more different pieces than this is compared by digests, spread over all tasks.
+# The pieces of an anchor with more different ones than this are compared part by part, spread over all tasks.
 CROWDED = 1000
-# Neighbouring strings that are looked up by one core: within a task, and across tasks.
-NEAR_STRINGS, FAR_STRINGS = 4, 17
+# Neighbouring strings that are looked up by one core: within a task, and across tasks, where parts are cut ever smaller.
+NEAR_STRINGS, FAR_STRINGS = 4, (16, 4, 1)
 
 
 def byte_pieces(texts: pa.Array, length: int = REPEAT_BYTES) -> Pieces:
@@ -119,25 +119,11 @@ def later_strings(ids: np.ndarray, starts: np.ndarray, pieces: list[bytes], leng
     return ids[own], starts[own] + begin - at[own], starts[own] + end - 1 - at[own] + length
 
 
-def cores(place: int, size: int, length: int, width: int) -> Iterator[tuple[int, int, int, int]]:
-    """The strings of a piece, ``width`` neighbours at a time: begin and end of their core, first and last start.
-
-    The core is what the strings have in common.  It lies at a fixed distance from the anchor at
-    ``place``, so equal strings of two pieces have equal cores.
-    """
-    anchor_bytes = min(ANCHOR_BYTES, length)
-    room = length - anchor_bytes
-    for before in range(0, room + 1, width):
-        first, last = max(place - min(before + width - 1, room), 0), min(place - before, size - length)
-        if first <= last:
-            yield place - before, place + anchor_bytes + max(room - before - width + 1, 0), first, last
-
-
 def _expand(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Compare pieces that arrive sorted by anchor, in batches that hold all pieces of their anchors."""
 
     def compared(rows: list[tuple]) -> pa.RecordBatch:
-        parts = [[((anchor, begin - place, piece[begin:end]), first, last) for begin, end, first, last in cores(place, len(piece), length, NEAR_STRINGS)] for anchor, _, _, place, piece in rows]
+        parts = [[((anchor, begin - place, piece[begin:end]), first, last) for begin, end, first, last in cores(place, len(piece), length, min(ANCHOR_BYTES, length), NEAR_STRINGS)] for anchor, _, _, place, piece in rows]
         seen = Counter(core for part in parts for core, *_ in part)
         again = [[(first, last) for core, first, last in part if seen[core] > 1] for part in parts]
         # Strings start further left the further their part is from the first.
@@ -160,26 +146,6 @@ def _expand(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         yield compared(rows)
 
 
-def _parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Pieces cut into parts of a few strings each, with a digest of the part's core."""
-    for batch in batches:
-        rows = []
-        for id_, start, place, piece in zip(*(batch[name].to_pylist() for name in ("id", "start", "place", "piece"))):
-            for begin, end, first, last in cores(place, len(piece), length, FAR_STRINGS):
-                core = hashlib.blake2b(piece[begin:end], digest_size=16, salt=(place - begin).to_bytes(8, "big")).digest()
-                rows.append((core, id_, start + first, piece[first : last + length]))
-        columns = list(zip(*rows)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.binary(), pa.int64(), pa.int64(), pa.binary()])], names=["core", "id", "start", "piece"])
-
-
-def _digests(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for id_, start, piece in zip(*(batch[name].to_pylist() for name in ("id", "start", "piece"))):
-            found = [hashlib.blake2b(piece[k : k + length], digest_size=16).digest() for k in range(len(piece) - length + 1)]
-            columns = [pa.array(found, pa.binary()), pa.array([id_] * len(found), pa.int64()), pa.array(range(start, start + len(found)), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["digest", "id", "start"])
-
-
 def _remove(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
     for whole in batches:
@@ -212,12 +178,8 @@ def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     again, wanted = exchange(rows, partial(byte_pieces, length=length), CROWDED)
     cut = written(rows.join(wanted.hint("merge"), "id").mapInArrow(_cut, "anchor long, crowded boolean, id long, start long, place int, piece binary"), "cut")
     compared = cut.where("not crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(partial(_expand, length=length), "id long, begin long, end long")
-    parts = cut.where("crowded").mapInArrow(partial(_parts, length=length), "core binary, id long, start long, piece binary")
-    shared = parts.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    strings = parts.join(shared, "core").select("id", "start", "piece").mapInArrow(partial(_digests, length=length), "digest binary, id long, start long")
-    earliest = strings.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    crowded = strings.join(earliest, "digest").where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
-    return written(again.union(compared).union(crowded.select("id", "start", F.col("start") + length)), "spans")
+    crowded = compare_parts(cut.where("crowded").select("id", "start", "place", "piece"), length, min(ANCHOR_BYTES, length), FAR_STRINGS)
+    return written(again.union(compared).union(crowded), "spans")
 
 
 def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:

@@ -10,7 +10,7 @@ import re
 import numpy as np
 import pytest
 
-from tablewise.llm import fill_in_middle, passages, whitening
+from tablewise.llm import fill_in_middle, passages, repeats, whitening
 
 TOKEN = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
 
@@ -119,3 +119,20 @@ def test_matches_in_an_index_are_as_long_as_by_counting():
     full = np.flatnonzero(matched == 8)
     same = {(a, b) for a in full for b in full if begin[a] == begin[b]}
     assert same == {(a, b) for a in full for b in full if tuple(text[a : a + 8]) == tuple(text[b : b + 8])}
+
+
+@pytest.mark.parametrize(("operator", "word", "most"), [(repeats, "common", 24)])
+def test_a_common_line_is_not_compared_string_by_string(spark, monkeypatch, operator, word, most):
+    """A made-up line that stands before different texts is found in few pieces."""
+    monkeypatch.setattr(operator, "CROWDED", 2)
+    draw, line = random.Random(5), " ".join(f"{word}{k}" for k in range(40))
+    rows = [(i, f"{line} " + " ".join(f"w{draw.randrange(10**6)}" for _ in range(30))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    if operator is repeats:
+        spans, removed, size = repeats.find_repeats(docs), repeats.remove_repeats(docs), len(line)
+    else:
+        spans, removed, size = passages.find_passages(docs), passages.remove_passages(docs), 40
+    spans = spans.where("end > begin").groupBy("id").count().collect()
+    assert len(spans) == 59 and max(r["count"] for r in spans) <= most
+    gone = {r[0]: r[2] for r in removed.collect()}
+    assert gone[0] == 0 and all(gone[i] >= size for i in range(1, 60))
