@@ -19,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.pieces import Pieces, covered, exchange, find_pieces, seen_before
+from tablewise.llm.pieces import Pieces, compare_parts, covered, exchange, find_pieces, seen_before
 from tablewise.llm.words import slices, text_bytes, word_hashes
 from tablewise.session import workspace
 
 PASSAGE_WORDS = 20
 ANCHOR_WORDS = 5
-# Runs around an anchor with more different neighbourhoods than this are matched by digests, spread over all tasks.
+# The pieces of an anchor with more different ones than this are compared part by part, spread over all tasks.
 CROWDED = 1000
+# Neighbouring runs in such a part, which is cut ever smaller.
+FAR_RUNS = (4, 1)
 
 _WORD_BYTE = np.ones(256, bool)
 _WORD_BYTE[[32, *range(9, 14)]] = False
@@ -150,8 +152,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.concatenate([[0], np.cumsum(size)])
             taken = np.repeat(first[text] + start - at[:-1], size) + np.arange(at[-1])
             pieces = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(words[taken].view(np.int64)))
-            columns = [wanted.field("anchor"), wanted.field("crowded"), batch["id"].take(pa.array(text)), pa.array(start), pieces]
-            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "crowded", "id", "start", "words"])
+            columns = [wanted.field("anchor"), wanted.field("crowded"), batch["id"].take(pa.array(text)), pa.array(start), wanted.field("place"), pieces]
+            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "crowded", "id", "start", "place", "words"])
 
 
 def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -175,13 +177,11 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         yield searched(held)
 
 
-def _digests(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each piece as bytes."""
     for batch in batches:
-        for id_, start, words in zip(batch["id"].to_pylist(), batch["start"].to_pylist(), batch["words"]):
-            data = words.values.to_numpy().tobytes()
-            found = [hashlib.blake2b(data[k : k + 8 * length], digest_size=16).digest() for k in range(0, len(data) - 8 * length + 1, 8)]
-            columns = [pa.array(found, pa.binary()), pa.array([id_] * len(found), pa.int64()), pa.array(range(start, start + len(found)), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["digest", "id", "start"])
+        pieces = pa.array([words.values.to_numpy().tobytes() for words in batch["words"]], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["start"], batch["place"], pieces], names=["id", "start", "place", "piece"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -216,12 +216,11 @@ def find_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
 
     rows = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
     again, wanted = exchange(rows, partial(word_pieces, length=length), CROWDED)
-    cut = written(rows.join(wanted.hint("merge"), "id").mapInArrow(_cut, "anchor long, crowded boolean, id long, start long, words array<long>"), "cut")
+    cut = written(rows.join(wanted.hint("merge"), "id").mapInArrow(_cut, "anchor long, crowded boolean, id long, start long, place int, words array<long>"), "cut")
     matched = cut.where("not crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(partial(_search, length=length), "id long, begin long, end long")
-    runs = cut.where("crowded").mapInArrow(partial(_digests, length=length), "digest binary, id long, start long")
-    earliest = runs.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    crowded = runs.join(earliest, "digest").where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
-    return written(again.union(matched).union(crowded.select("id", "start", F.col("start") + length)), "spans")
+    pieces = cut.where("crowded").mapInArrow(_packed, "id long, start long, place int, piece binary")
+    crowded = compare_parts(pieces, length, min(ANCHOR_WORDS, length), FAR_RUNS, unit=8)
+    return written(again.union(matched).union(crowded), "spans")
 
 
 def remove_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:

@@ -121,7 +121,7 @@ def test_matches_in_an_index_are_as_long_as_by_counting():
     assert same == {(a, b) for a in full for b in full if tuple(text[a : a + 8]) == tuple(text[b : b + 8])}
 
 
-@pytest.mark.parametrize(("operator", "word", "most"), [(repeats, "common", 24)])
+@pytest.mark.parametrize(("operator", "word", "most"), [(repeats, "common", 24), (passages, "term", 8)])
 def test_a_common_line_is_not_compared_string_by_string(spark, monkeypatch, operator, word, most):
     """A made-up line that stands before different texts is found in few pieces."""
     monkeypatch.setattr(operator, "CROWDED", 2)
