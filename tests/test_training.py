@@ -169,3 +169,23 @@ def test_prediction_takes_few_rows_through_the_layers_at_once(monkeypatch):
     assert max(sizes) <= network.PREDICTED_ROWS and sum(sizes) == 1000
     assert all(np.allclose(found[t.name], whole[t.name], rtol=0, atol=1e-12) for t in tasks)
     assert network.predict_rows(arch, weights, num[:0], codes[:0])["b"].shape == (0, 3)
+
+
+def test_mini_batches_train_in_single_precision_and_project_the_encoder(monkeypatch):
+    arch = network.Architecture(8, (("dense", 1.0), ("relu",)), 2, (4, 300), (network.Task("a", "binary"),), (2, 2, "all"))
+    rng = np.random.default_rng(6)
+    weights = network.init_params(arch, 1)
+    num, codes, y = rng.normal(size=(64, 2)), np.stack([rng.integers(0, 5, 64), rng.integers(0, 301, 64)], axis=1), rng.integers(0, 2, 64).astype(float)
+    seen, attend = [], network._attend
+    monkeypatch.setattr(network, "_attend", lambda p, layer, x, heads, projected=None: seen.append((x.dtype, projected is None)) or attend(p, layer, x, heads, projected))
+    zeros = np.zeros_like(weights)
+    found, *_ = network.train_shard(arch, weights, zeros, zeros, 0, 0.001, [(num, codes, {"a": y})], 1)
+    # Every column but the last layer's goes through _attend once, its projections already known.
+    assert seen == [(np.float32, False)] and found.dtype == np.float64
+    p = network.unflatten(arch, weights)
+    outs, cache = network.forward(arch, p, num, codes, False, None)
+    grad = network.task_loss(arch.tasks[0], outs["a"], y, np.ones(64, bool))[1] / 64
+    exact = network.flatten(arch, network.backward(arch, p, cache, num, codes, {"a": grad}))
+    moved, *_ = network.adam_step(weights, exact, zeros, zeros, 1, 0.001)
+    clear = np.abs(exact) > 1e-5
+    assert np.allclose(found[clear], moved[clear], rtol=0, atol=1e-5) and np.allclose(found, moved, rtol=0, atol=2.1e-3)
