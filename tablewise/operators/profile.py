@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewise.functions.values import is_missing, is_numeric, present, render_value
+from tablewise.session import cut_lineage
 
 # Columns whose estimated distinct count is at most this are counted exactly
 # by the approximate profile (cheap: their long form is tiny after map-side
@@ -157,6 +158,25 @@ def approx_profile_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> Data
     )
 
 
+def _first_rows(df: DataFrame, fields: list[T.StructField], n: int) -> DataFrame:
+    """Rows of ``df`` among which are, for each of ``fields``, the first ``n`` with a value, in the order of ``_id``.
+
+    Each pass finds the next id with a value of every column at once.
+    """
+    ids = F.col("_id")
+    filled = [~is_missing(F.col(f"`{f.name}`"), f.dataType) for f in fields]
+    last = [None] * len(fields)
+    for k in range(n):
+        after = [has if k == 0 else has & (ids > F.lit(x)) for has, x in zip(filled, last)]
+        found = df.agg(*[F.min(F.when(rows, ids)).alias(f"id{i}") for i, rows in enumerate(after)]).first() if fields else []
+        # A column with fewer ids keeps its last one.
+        last = [x if new is None else new for x, new in zip(last, found)]
+    wanted = ids.isNull()
+    for has, x in zip(filled, last):
+        wanted = wanted | (has & (ids <= F.lit(x))) if x is not None else wanted
+    return df.where(wanted)
+
+
 def preview_values(
     df: DataFrame,
     order_cols: list[str],
@@ -168,26 +188,40 @@ def preview_values(
     """Per column a short preview of its values, in row order given by ``order_cols``.
 
     ``preview`` lists every distinct value when there are at most
-    ``max_listed``, else the first ``head`` by first occurrence.  Top-k
-    windows filtered on ``row_number`` get a partial limit before the
-    shuffle, so each task sends at most k rows per column.
+    ``max_listed``, else the first ``head`` by first occurrence.  Hash
+    aggregates on the first of ``order_cols`` find the few rows that can be
+    among the first, and only those are put in order.
     """
     fields = _fields(df, exclude)
-    order = F.struct(*[F.col(c) for c in order_cols])
-    text = long_form(df.withColumn("_row_order", order), fields, "text", carry=["_row_order"])
+    lead = F.col(f"`{order_cols[0]}`")
+    in_order = df.withColumns({"_row_order": F.struct(*[F.col(c) for c in order_cols]), "_id": lead})
 
-    firsts = text.groupBy("pos", "value").agg(F.min("_row_order").alias("first_seen"))
+    # Missing ids sort first, as they do in the row order.
+    first_id = F.when(F.min(F.col("_id").isNotNull()), F.min("_id")).alias("first_id")
+    firsts = cut_lineage(long_form(df.withColumn("_id", lead), fields, "text", carry=["_id"]).groupBy("pos", "value").agg(first_id))
     counts = firsts.groupBy("pos").agg(F.count(F.lit(1)).alias("n_distinct"))
+    w_id = Window.partitionBy("pos").orderBy("first_id")
+    early = firsts.withColumn("rn", F.rank().over(w_id)).where(F.col("rn") <= max_listed + 1).drop("rn")
+    # At most max_listed + 1 per column, however many values share them.
+    ids = early.select("first_id").distinct()
+    near = in_order.join(F.broadcast(ids), F.col("_id").eqNullSafe(F.col("first_id")), "left_semi")
+    seen = long_form(near, fields, "text", carry=["_row_order", "_id"]).alias("t").join(
+        early.alias("e"),
+        (F.col("t.pos") == F.col("e.pos")) & (F.col("t.value") == F.col("e.value")) & F.col("t._id").eqNullSafe(F.col("e.first_id")),
+        "left_semi",
+    )
     w_first = Window.partitionBy("pos").orderBy("first_seen", "value")
     leading = (
-        firsts.withColumn("rn", F.row_number().over(w_first))
+        seen.groupBy("pos", "value").agg(F.min("_row_order").alias("first_seen"))
+        .withColumn("rn", F.row_number().over(w_first))
         .where(F.col("rn") <= max_listed + 1)
         .groupBy("pos")
         .agg(F.array_sort(F.collect_list(F.struct("rn", "value"))).alias("lead"))
     )
     w_row = Window.partitionBy("pos").orderBy("_row_order", "value")
     first_vals = (
-        text.withColumn("rn", F.row_number().over(w_row))
+        long_form(_first_rows(in_order, fields, n_first), fields, "text", carry=["_row_order"])
+        .withColumn("rn", F.row_number().over(w_row))
         .where(F.col("rn") <= n_first)
         .groupBy("pos")
         .agg(F.array_sort(F.collect_list(F.struct("rn", "value"))).alias("fv"))

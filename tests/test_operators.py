@@ -284,3 +284,22 @@ def test_standardised_indicators_are_copied_in_stretches(spark):
     }
     # No search through the row's indicators for every feature.
     assert "array_contains" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_previews_put_only_the_first_rows_in_order(spark, monkeypatch):
+    rows = [(i // 2, i % 2, f"v{(i * 7) % 40}" if i > 4 else None, float(i % 3) if i % 5 else float("nan")) for i in range(2000)]
+    df = spark.createDataFrame(rows + [(None, 0, "none", 9.0)], "id long, turn int, name string, x double").repartition(4)
+    ordered, long_form = [], profile.long_form
+
+    def counted(df, fields, value, carry=()):
+        if "_row_order" in carry:
+            ordered.append(df.count())
+        return long_form(df, fields, value, carry)
+
+    monkeypatch.setattr(profile, "long_form", counted)
+    found = {r["column_name"]: r for r in profile.preview_values(df, ["id", "turn"], exclude=("id", "turn")).collect()}
+    assert sum(ordered) < 100
+    names = ["none"] + [r[2] for r in rows if r[2]]
+    assert found["name"]["n_distinct"] == 41 and found["name"]["truncated"]
+    assert found["name"]["preview"] == names[:5] and found["name"]["first_values"] == names[:3]
+    assert found["x"]["preview"] == ["9.0", "1.0", "2.0", "0.0"] and found["x"]["first_values"] == ["9.0", "1.0", "2.0"]
