@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewise.functions.values import utc_date
 from tablewise.operators import metrics
 from tablewise.operators import questions as qops
+from tablewise.session import cut_lineage
 from tablewise.sources.tables import SCHEMAS, table_path
 
 
@@ -148,7 +149,8 @@ def start_run_monitor(
     deduped, table = f"{out}/deduped", f"{out}/report"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        _upsert_runs(batch, batch_id, deduped, table, lambda log: report(log.dropDuplicates([id_col])))
+        # Written once: every metric of a report reads the rows anew, and would sort them anew by id.
+        _upsert_runs(batch, batch_id, deduped, table, lambda log: report(cut_lineage(log.dropDuplicates([id_col]))))
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewise.operators import metrics
 from tablewise.plans import evaluation, features, questions, streams
 from tablewise.sources.tables import read_table
+from tablewise.streaming import monitors
 
 
 def _sorted(df, key):
@@ -101,3 +102,17 @@ def test_monitor_takes_up_files_that_arrive_while_it_is_stopped(spark, sf001, tm
         b = _sorted(metrics.evaluate_tasks(so_far), key)
         assert s[key].equals(b[key])
         assert np.allclose(s.value.values, b.value.values)
+
+
+def test_run_reports_read_rows_whose_copies_are_already_dropped(spark, sf001, tmp_path):
+    plans = []
+
+    def report(log):
+        plans.append(log._jdf.queryExecution().executedPlan().toString())
+        return metrics.accuracy(metrics.predict(log))
+
+    monitors.run_available(monitors.start_run_monitor(spark, sf001, "score_log", "score_id", str(tmp_path / "out"), str(tmp_path / "checkpoint"), report))
+    assert plans and not any("Exchange" in plan or "Aggregate" in plan for plan in plans)
+    scores = spark.read.parquet(f"{sf001}/score_log.parquet").dropDuplicates(["score_id"])
+    expected = metrics.accuracy(metrics.predict(scores)).agg({"n": "sum"}).first()[0]
+    assert spark.read.parquet(str(tmp_path / "out" / "report")).agg({"n": "sum"}).first()[0] == expected
